@@ -65,7 +65,7 @@ def parse_price(c) -> Column:
 
 def mdy_date(c) -> Column:
     """Month-day-year text with '-' separators (one or two digit month and day) as a date."""
-    return F.try_to_date(col(c), F.lit("M-d-yyyy"))
+    return F.try_to_date(col(c), "M-d-yyyy")
 
 
 def day_month_year_to_mdy(c) -> Column:
@@ -82,7 +82,7 @@ def day_month_year_to_mdy(c) -> Column:
     month_map = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
     month = F.element_at(month_map, month_name)
     iso = F.concat_ws("-", year, month.cast("string"), day)
-    parsed = F.when(s.rlike(pattern) & month.isNotNull(), F.try_to_date(iso, F.lit("yyyy-M-d")))
+    parsed = F.when(s.rlike(pattern) & month.isNotNull(), F.try_to_date(iso, "yyyy-M-d"))
     return F.date_format(parsed, "MM-dd-yyyy")
 
 
