@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,10 +31,19 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(("n", "") if v is None else ("v", round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    return tuple(("n", "") if v is None else ("v", round(v, 6) if isinstance(v, float) else str(_plain(v)))
+                 for v in row)
+
+
+def _plain(v):
+    """Aware datetimes as naive UTC, so both engines' timestamps compare."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
 
 
 def _same(a, b):
+    a, b = _plain(a), _plain(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
