@@ -231,3 +231,8 @@ def run_sentiment_share(spark, data_dir):
 
 def run_negative_share(spark, data_dir):
     return negative_share(_r(spark, data_dir))
+
+
+def run_read_side_repair(spark, data_dir):
+    """The repaired view every dashboard query starts from."""
+    return _r(spark, data_dir)
