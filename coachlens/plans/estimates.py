@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coachlens.operators.similarity import near_duplicate_reviews
 from coachlens.plans.dashboard import _r
+from coachlens.sources.tables import spread
 
 # Relative standard deviation of the distinct-count sketch (1%; the bound asked is 5%).
 DISTINCT_RSD = 0.01
@@ -42,4 +43,4 @@ def run_approx_price_percentiles_by_route(spark, data_dir):
 
 
 def run_near_duplicate_reviews(spark, data_dir):
-    return near_duplicate_reviews(_r(spark, data_dir))
+    return near_duplicate_reviews(spread(_r(spark, data_dir)))

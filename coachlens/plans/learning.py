@@ -26,6 +26,7 @@ from coachlens.operators.ranking import top_k_per_group
 from coachlens.operators.sentiment import TOKEN_PATTERN
 from coachlens.plans.dashboard import _r
 from coachlens.schema import METRICS
+from coachlens.sources.tables import spread
 
 SEED = 7
 
@@ -144,7 +145,7 @@ def review_topics(r: DataFrame, k: int = 6, terms: int = 8, per_group: int = 3)
 
 
 def run_sentiment_classifier_from_stars(spark, data_dir):
-    return sentiment_classifier_from_stars(_r(spark, data_dir))
+    return sentiment_classifier_from_stars(spread(_r(spark, data_dir)))
 
 
 def run_bus_clusters_by_metrics(spark, data_dir):
@@ -156,4 +157,4 @@ def run_bus_recommendations(spark, data_dir):
 
 
 def run_review_topics(spark, data_dir):
-    return review_topics(_r(spark, data_dir))
+    return review_topics(spread(_r(spark, data_dir)))

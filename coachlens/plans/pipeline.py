@@ -13,7 +13,7 @@ from coachlens.operators.clean import clean_reviews, cleaning_fill_report
 from coachlens.operators.store import load_review_store, upsert_review_store
 from coachlens.session import new_work_path
 from coachlens.sources.csv import export_reviews_csv
-from coachlens.sources.tables import read_table, review_store
+from coachlens.sources.tables import read_table, review_store, spread
 
 
 def _captures(spark, data_dir):
@@ -60,7 +60,7 @@ def run_cleaning_fill_report(spark, data_dir):
 
 def clean_to_table(spark, data_dir):
     """Clean the checkpoint rows and write the clean table and its fill report; return the table."""
-    rows = read_table(spark, data_dir, "review_rows")
+    rows = spread(read_table(spark, data_dir, "review_rows"))
     path = new_work_path(spark, "clean_reviews")
     cleaning_fill_report(rows).write.parquet(f"{path}/fill_report")
     clean_reviews(rows, read_table(spark, data_dir, "lexicon")).write.parquet(f"{path}/reviews")

@@ -31,3 +31,17 @@ def reviews_for_operator(store: DataFrame, operator: str) -> DataFrame:
 def bounded_scan(store: DataFrame, n: int = 1000) -> DataFrame:
     """At most ``n`` rows for a quick look; each task stops early, nothing is sorted."""
     return store.limit(n)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for CPU-heavy row work on a narrow input.
+
+    Only an input with fewer splits than the session's default parallelism is
+    repartitioned (a few small files). A large table already has more splits
+    than cores and passes through unchanged, so no shuffle is added at scale.
+    Call it on a scan or a projection of one, before any shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

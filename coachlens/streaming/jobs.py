@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlens.functions.text import mdy_date, ustrip
-from coachlens.operators.sentiment import label, lexicon_sum
+from coachlens.operators.sentiment import label, lexicon_entries, lexicon_sum, literal_map
 from coachlens.schema import RAW_COLUMNS, REVIEW_ROWS
 
 ROW_KEY = ["operator", *RAW_COLUMNS]
@@ -55,8 +55,7 @@ def daily_capture_counts(rows: DataFrame) -> DataFrame:
 
 def route_sentiment_counts(rows: DataFrame, words: dict[str, float]) -> DataFrame:
     """Rows per stripped route and lexicon label of the review text as written."""
-    word_map = F.create_map(*[x for k, v in sorted(words.items()) for x in (F.lit(k), F.lit(float(v)))])
-    total = lexicon_sum("review_text", word_map)
+    total = lexicon_sum("review_text", literal_map(words))
     score = F.round(total / F.sqrt(total * total + F.lit(15.0)), 4)
     return (rows.select(ustrip("route").alias("route"), label(F.when(F.col("review_text").isNotNull(), score)).alias("label"))
             .groupBy("route", "label").agg(F.count(F.lit(1)).alias("rows")))
@@ -68,18 +67,9 @@ def store_rows(rows: DataFrame) -> DataFrame:
             .agg(F.min("captured_at").alias("first_captured_at"), F.count(F.lit(1)).alias("copies")))
 
 
-def word_valences(lexicon: DataFrame, limit: int = 100_000) -> dict[str, float]:
-    """The lexicon's word valences for a streaming plan, after checking its size.
-
-    A streaming plan cannot hold the scalar subquery the batch scorer uses, so
-    the words travel inside the plan as a literal map; the size check keeps
-    that map small.
-    """
-    words = lexicon.where(F.col("kind") == "word").select("token", "valence")
-    head = words.limit(limit + 1).collect()
-    if len(head) > limit:
-        raise ValueError(f"lexicon has more than {limit} words")
-    return {r.token: r.valence for r in head}
+def word_valences(lexicon: DataFrame) -> dict[str, float]:
+    """The lexicon's word valences, size-checked, to place in a streaming plan."""
+    return lexicon_entries(lexicon, "word")
 
 
 def run_update_stream(agg: DataFrame, keys: list[str], work_dir: str, available_now: bool = True):
