@@ -35,7 +35,7 @@ SEED = 7
 
 def _text_features():
     return [RegexTokenizer(inputCol="Review_Text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2)]
 
 
@@ -58,7 +58,7 @@ def sentiment_classifier_from_stars(r: DataFrame) -> DataFrame:
     """
     train = star_target(r).where(~is_held_out()).select("Review_Text", "label")
     model = Pipeline(stages=[*_text_features(),
-                             LogisticRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0)]).fit(train)
+                             LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0)]).fit(train)
     scored = model.transform(r.where(F.col("Review_Text").isNotNull()).select("review_id", "Review_Text"))
     p = vector_to_array("probability")[1]
     return scored.select("review_id", p.alias("probability_positive"),
