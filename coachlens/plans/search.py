@@ -48,10 +48,9 @@ def filtered_search(r: DataFrame, spec: FilterSpec | None = None) -> DataFrame:
         tests.append(F.col("Route") == F.lit(spec.route))
     if spec.categories:
         tests.append(F.col("Bus_Category").isin(list(spec.categories)))
-    lo = F.lit(spec.price_min) if spec.price_min is not None else \
-        r.agg(F.min("Price").cast("int")).scalar()
-    hi = F.lit(spec.price_max) if spec.price_max is not None else \
-        r.agg(F.max("Price").cast("int")).scalar()
+    bounds = r.agg(F.struct(F.min("Price").cast("int").alias("lo"), F.max("Price").cast("int").alias("hi"))).scalar()
+    lo = F.lit(spec.price_min) if spec.price_min is not None else bounds["lo"]
+    hi = F.lit(spec.price_max) if spec.price_max is not None else bounds["hi"]
     tests.append(F.col("Price").between(lo, hi))
     tests.append(F.col("Star_Rating") >= F.lit(spec.min_stars))
     for metric, minimum in spec.metric_min.items():
