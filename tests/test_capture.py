@@ -97,3 +97,13 @@ def test_routes_without_buses(tables):
         if route and route not in carded:
             first[route] = min(first.get(route, page_id), page_id)
     assert got == set(first.items())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_capture_queries_match_sql(spark, request, which):
+    from coachlens.plans import pipeline
+    from tests.compare import assert_same_rows
+    d = request.getfixturevalue(which)
+    assert_same_rows(pipeline.run_extract_route_links(spark, d), d, c.EXTRACT_ROUTE_LINKS_SQL)
+    assert_same_rows(pipeline.run_routes_without_buses(spark, d), d, c.ROUTES_WITHOUT_BUSES_SQL)
+    assert_same_rows(pipeline.run_bus_rating_categories(spark, d), d, c.BUS_RATING_CATEGORIES_SQL)
