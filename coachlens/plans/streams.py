@@ -34,6 +34,7 @@ def run_stream_route_sentiment_counts(spark, data_dir):
 
 
 def run_stream_review_rows_to_store(spark, data_dir):
+    jobs.use_disk_backed_state(spark)
     rows = jobs.checkpoint_row_stream(spark, data_dir, FILE)
     return jobs.stream_to_table(spark, jobs.store_rows(rows), jobs.ROW_KEY,
                                 new_work_path(spark, "stream_review_store"))

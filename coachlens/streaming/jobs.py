@@ -72,6 +72,20 @@ def word_valences(lexicon: DataFrame) -> dict[str, float]:
     return lexicon_entries(lexicon, "word")
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session chose a store.
+
+    The review-store stream keeps one state row per distinct checkpoint row,
+    which outgrows executor memory with the default in-memory store.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None) in (None, ""):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def run_update_stream(agg: DataFrame, keys: list[str], work_dir: str, available_now: bool = True):
     """Start ``agg`` in update mode writing one folder per micro-batch under ``work_dir``."""
     sink = f"{work_dir}/batches"
