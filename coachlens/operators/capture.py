@@ -207,40 +207,40 @@ CAPTURE_COMPLETENESS_SQL = (
     f"FROM ({CAPTURE_COMPLETENESS_SQL})")
 
 
-def _sql_strip(c: str) -> str:
+def sql_strip(c: str) -> str:
     return f"regexp_replace({c}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
 
 
-def _sql_quote(pattern: str) -> str:
+def sql_quote(pattern: str) -> str:
     return pattern.replace("'", "''")
 
 
-_SQL_OPEN = r"""<a\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+SQL_OPEN = r"""<a\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
 
 # DuckDB text of the route links: anchors found by one pattern, route links kept in page order.
 EXTRACT_ROUTE_LINKS_SQL = (
-    "WITH a AS (SELECT page_id, list_filter(regexp_extract_all(html, '" + _sql_quote(rf"(?is){_SQL_OPEN}.*?</a\s*>") + "'), "
-    "lambda x: regexp_matches(regexp_extract(x, '" + _sql_quote(rf"(?is)^({_SQL_OPEN})") + "', 1), '"
-    + _sql_quote(r"""(?is)\sclass\s*=\s*(?-i:"route_link"|'route_link'|route_link[\s/>])""") + "') "
-    "AND regexp_matches(regexp_extract(x, '" + _sql_quote(rf"(?is)^({_SQL_OPEN})") + "', 1), '"
-    + _sql_quote(r"(?is)\shref[\s=/>]") + "')) AS links FROM listing_pages), "
+    "WITH a AS (SELECT page_id, list_filter(regexp_extract_all(html, '" + sql_quote(rf"(?is){SQL_OPEN}.*?</a\s*>") + "'), "
+    "lambda x: regexp_matches(regexp_extract(x, '" + sql_quote(rf"(?is)^({SQL_OPEN})") + "', 1), '"
+    + sql_quote(r"""(?is)\sclass\s*=\s*(?-i:"route_link"|'route_link'|route_link[\s/>])""") + "') "
+    "AND regexp_matches(regexp_extract(x, '" + sql_quote(rf"(?is)^({SQL_OPEN})") + "', 1), '"
+    + sql_quote(r"(?is)\shref[\s=/>]") + "')) AS links FROM listing_pages), "
     "u AS (SELECT page_id, unnest(links) AS anchor, CAST(generate_subscripts(links, 1) AS INTEGER) AS route_idx FROM a), "
-    "h AS (SELECT page_id, route_idx, anchor, regexp_extract(regexp_extract(anchor, '" + _sql_quote(rf"(?is)^({_SQL_OPEN})")
-    + "', 1), '" + _sql_quote(r"""(?is)\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""") + "', 1) AS raw FROM u) "
+    "h AS (SELECT page_id, route_idx, anchor, regexp_extract(regexp_extract(anchor, '" + sql_quote(rf"(?is)^({SQL_OPEN})")
+    + "', 1), '" + sql_quote(r"""(?is)\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""") + "', 1) AS raw FROM u) "
     "SELECT page_id, route_idx, CASE WHEN left(raw, 1) IN ('\"', '''') THEN substr(raw, 2, length(raw) - 2) ELSE raw END AS href, "
-    + _sql_strip("replace(replace(replace(replace(replace(regexp_replace(regexp_extract(anchor, '"
-                 + _sql_quote(rf"(?is)^{_SQL_OPEN}(.*)</a\s*>$") + "', 1), '<[^>]*>', '', 'g'), "
+    + sql_strip("replace(replace(replace(replace(replace(regexp_replace(regexp_extract(anchor, '"
+                 + sql_quote(rf"(?is)^{SQL_OPEN}(.*)</a\s*>$") + "', 1), '<[^>]*>', '', 'g'), "
                  "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&')") + " AS route FROM h")
 
 ROUTES_WITHOUT_BUSES_SQL = (
     f"WITH links AS ({EXTRACT_ROUTE_LINKS_SQL}) SELECT route, min(page_id) AS first_page_id FROM links "
-    "WHERE route <> '' AND route NOT IN (SELECT " + _sql_strip("route") + " FROM bus_cards WHERE route IS NOT NULL) "
+    "WHERE route <> '' AND route NOT IN (SELECT " + sql_strip("route") + " FROM bus_cards WHERE route IS NOT NULL) "
     "GROUP BY route")
 
-_SQL_LABEL = rf"^(.+?){WS_CLASS}*\(([0-9]+)\)"
+SQL_LABEL = rf"^(.+?){WS_CLASS}*\(([0-9]+)\)"
 
 
-def _sql_category(name: str) -> str:
+def sql_category(name: str) -> str:
     parts = []
     for needles, target in CATEGORY_RULES:
         test = " OR ".join(f"contains({name}, '{n}')" for n in needles)
@@ -249,12 +249,12 @@ def _sql_category(name: str) -> str:
 
 
 BUS_RATING_CATEGORIES_SQL = (
-    f"WITH lab AS (SELECT bus_id, container_rank, pos, {_sql_strip('label_text')} AS t FROM rating_labels), "
+    f"WITH lab AS (SELECT bus_id, container_rank, pos, {sql_strip('label_text')} AS t FROM rating_labels), "
     "fl AS (SELECT bus_id, min(container_rank) AS cr FROM lab WHERE t <> '' GROUP BY bus_id), "
-    f"parsed AS (SELECT l.bus_id, l.pos, {_sql_strip(f'regexp_extract(t, {chr(39)}{_SQL_LABEL}{chr(39)}, 1)')} AS name, "
-    f"regexp_extract(t, '{_SQL_LABEL}', 2) AS cnt FROM lab l JOIN fl ON l.bus_id = fl.bus_id AND l.container_rank = fl.cr "
-    f"WHERE regexp_matches(t, '{_SQL_LABEL}')), "
-    f"cat AS (SELECT bus_id, pos, cnt, {_sql_category('name')} AS category FROM parsed), "
+    f"parsed AS (SELECT l.bus_id, l.pos, {sql_strip(f'regexp_extract(t, {chr(39)}{SQL_LABEL}{chr(39)}, 1)')} AS name, "
+    f"regexp_extract(t, '{SQL_LABEL}', 2) AS cnt FROM lab l JOIN fl ON l.bus_id = fl.bus_id AND l.container_rank = fl.cr "
+    f"WHERE regexp_matches(t, '{SQL_LABEL}')), "
+    f"cat AS (SELECT bus_id, pos, cnt, {sql_category('name')} AS category FROM parsed), "
     "wide AS (SELECT bus_id, " + ", ".join(f"max_by(cnt, pos) FILTER (WHERE category = '{m}') AS {m}" for m in METRICS)
     + " FROM cat GROUP BY bus_id) "
     "SELECT b.bus_id, " + ", ".join(f"coalesce(w.{m}, 'N/A') AS {m}" for m in METRICS)
