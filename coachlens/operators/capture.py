@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachlens.functions.text import WS_CLASS, col, day_month_year_to_mdy, ustrip
+from coachlens.functions.text import MONTHS, WS_CLASS, col, day_month_year_to_mdy, ustrip
 from coachlens.schema import METRICS, RAW_COLUMNS
 
 # An <a ...>...</a> element; attribute values may hold '>' inside quotes.
@@ -259,3 +259,41 @@ BUS_RATING_CATEGORIES_SQL = (
     + " FROM cat GROUP BY bus_id) "
     "SELECT b.bus_id, " + ", ".join(f"coalesce(w.{m}, 'N/A') AS {m}" for m in METRICS)
     + " FROM (SELECT DISTINCT bus_id FROM bus_cards) b LEFT JOIN wide w ON b.bus_id = w.bus_id")
+
+
+def _sql_or_empty(c: str) -> str:
+    return f"coalesce({sql_strip(c)}, '')"
+
+
+_SQL_DMY = rf"^([0-9]{{1,2}}){WS_CLASS}+([A-Za-z]+){WS_CLASS}+([0-9]{{4}})$"
+_SQL_MONTH = ("CASE lower(regexp_extract(s, '" + _SQL_DMY + "', 2)) "
+              + " ".join(f"WHEN '{k}' THEN {v}" for k, v in MONTHS.items()) + " END")
+_SQL_DATE = (
+    f"CASE WHEN regexp_matches(s, '{_SQL_DMY}') AND {_SQL_MONTH} IS NOT NULL THEN strftime(try_strptime("
+    f"regexp_extract(s, '{_SQL_DMY}', 3) || '-' || lpad(CAST({_SQL_MONTH} AS VARCHAR), 2, '0') || '-' || "
+    f"lpad(regexp_extract(s, '{_SQL_DMY}', 1), 2, '0'), '%Y-%m-%d'), '%m-%d-%Y') END")
+
+# DuckDB text of the review rows built from the captures, with the review card's captured_at.
+CAPTURE_ROWS_SQL = (
+    "WITH cards AS (SELECT *, " + _sql_or_empty("route") + " AS route_key FROM (SELECT DISTINCT * FROM bus_cards)), "
+    "kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY route_key ORDER BY card_pos, bus_id) AS rn "
+    "FROM cards) WHERE rn <= 100), "
+    f"cats AS ({BUS_RATING_CATEGORIES_SQL}), "
+    "rc AS (SELECT *, " + _sql_or_empty("date_text") + " AS s FROM (SELECT DISTINCT * FROM review_cards)) "
+    "SELECT rc.bus_id, rc.card_pos, k.operator, k.route_key AS route, " + _sql_or_empty("k.bus_name") + " AS bus_name, "
+    + _sql_or_empty("k.bus_type") + " AS bus_type, coalesce(nullif(" + _sql_or_empty("k.price_a") + ", ''), nullif("
+    + _sql_or_empty("k.price_b") + ", ''), nullif(" + _sql_or_empty("k.price_c") + ", ''), '') AS price, "
+    + ", ".join(f"cats.{m} AS {m.lower()}" for m in METRICS) + ", "
+    + _sql_or_empty("rc.passenger") + " AS name_of_passenger, coalesce(" + _SQL_DATE + ", s) AS date_of_review, "
+    "CASE WHEN regexp_extract(lower(rc.aria_label), '([0-9]+)" + WS_CLASS + "*star', 1) <> '' "
+    "THEN regexp_extract(lower(rc.aria_label), '([0-9]+)" + WS_CLASS + "*star', 1) ELSE '0' END AS star_rating, "
+    + _sql_or_empty("rc.review_text") + " AS review_text, rc.captured_at "
+    "FROM rc JOIN kept k ON rc.bus_id = k.bus_id JOIN cats ON rc.bus_id = cats.bus_id")
+
+CAPTURE_TO_REVIEW_ROWS_SQL = (
+    "SELECT bus_id, card_pos, operator, " + ", ".join(RAW_COLUMNS) + f" FROM ({CAPTURE_ROWS_SQL})")
+
+RESUME_CAPTURE_BY_ROUTE_SQL = (
+    "SELECT operator, " + ", ".join(RAW_COLUMNS) + ", captured_at FROM review_rows UNION ALL "
+    "SELECT operator, " + ", ".join(RAW_COLUMNS) + f", captured_at FROM ({CAPTURE_ROWS_SQL}) "
+    "WHERE route NOT IN (SELECT route FROM review_rows WHERE route IS NOT NULL)")
