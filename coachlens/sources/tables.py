@@ -41,7 +41,10 @@ def spread(df: DataFrame) -> DataFrame:
     than cores and passes through unchanged, so no shuffle is added at scale.
     Call it on a scan or a projection of one, before any shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without direct access to partitions (remote clients) keep the input as it is.
+        return df
+    return df.repartition(target) if narrow else df
