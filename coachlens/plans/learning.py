@@ -84,12 +84,12 @@ def bus_clusters_by_metrics(r: DataFrame, k: int = 4) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("reviews"), F.avg("Star_Rating").alias("avg_rating"),
                     F.avg("Price").alias("avg_price"), *[F.avg(m).alias(f"avg_{m}") for m in METRICS]))
     filled = [f"{c}_filled" for c in PROFILE_FEATURES]
-    pipeline = Pipeline(stages=[
+    profile_model = Pipeline(stages=[
         Imputer(inputCols=PROFILE_FEATURES, outputCols=filled, strategy="median"),
         VectorAssembler(inputCols=filled, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")])
-    model = pipeline.fit(per_bus)
+    model = profile_model.fit(per_bus)
     return model.transform(per_bus).select("Bus_Name", F.col("cluster").cast("int").alias("cluster"),
                                            "reviews", *PROFILE_FEATURES)
 

@@ -101,19 +101,19 @@ def test_routes_without_buses(tables):
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_capture_queries_match_sql(spark, request, which):
-    from coachlens.plans import pipeline
+    from coachlens.plans import ingest
     from tests.compare import assert_same_rows
     d = request.getfixturevalue(which)
-    assert_same_rows(pipeline.run_extract_route_links(spark, d), d, c.EXTRACT_ROUTE_LINKS_SQL)
-    assert_same_rows(pipeline.run_routes_without_buses(spark, d), d, c.ROUTES_WITHOUT_BUSES_SQL)
-    assert_same_rows(pipeline.run_bus_rating_categories(spark, d), d, c.BUS_RATING_CATEGORIES_SQL)
+    assert_same_rows(ingest.run_extract_route_links(spark, d), d, c.EXTRACT_ROUTE_LINKS_SQL)
+    assert_same_rows(ingest.run_routes_without_buses(spark, d), d, c.ROUTES_WITHOUT_BUSES_SQL)
+    assert_same_rows(ingest.run_bus_rating_categories(spark, d), d, c.BUS_RATING_CATEGORIES_SQL)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_review_rows_and_resume_match_sql(spark, request, which):
-    from coachlens.plans import pipeline
+    from coachlens.plans import ingest
     from tests.compare import assert_same_rows
     d = request.getfixturevalue(which)
     cards, labels, reviews = (read_table(spark, d, n) for n in ["bus_cards", "rating_labels", "review_cards"])
     assert_same_rows(c.capture_to_review_rows(cards, labels, reviews), d, c.CAPTURE_TO_REVIEW_ROWS_SQL)
-    assert_same_rows(pipeline.run_resume_capture_by_route(spark, d), d, c.RESUME_CAPTURE_BY_ROUTE_SQL)
+    assert_same_rows(ingest.run_resume_capture_by_route(spark, d), d, c.RESUME_CAPTURE_BY_ROUTE_SQL)

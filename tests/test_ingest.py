@@ -8,7 +8,7 @@ from coachlens.operators import capture
 from coachlens.operators.checkpoint import append_new_routes, read_checkpoint, resume_capture_by_route
 from coachlens.operators.clean import CLEAN_ROWS_SQL, CLEANING_FILL_REPORT_SQL, clean_reviews, cleaning_fill_report
 from coachlens.operators.store import MATCH_KEY, load_review_store, merge_by_content
-from coachlens.plans import pipeline
+from coachlens.plans import ingest
 from coachlens.schema import REVIEW_STORE, STORE_COLUMNS
 from coachlens.sources.csv import export_reviews_csv, read_reviews_csv
 from coachlens.sources.tables import read_table, review_store
@@ -39,7 +39,7 @@ def test_fill_report_matches_sql(spark, request, which):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_completeness_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
-    assert_same_rows(pipeline.run_capture_completeness(spark, d), d, capture.CAPTURE_COMPLETENESS_SQL)
+    assert_same_rows(ingest.run_capture_completeness(spark, d), d, capture.CAPTURE_COMPLETENESS_SQL)
 
 
 def test_checkpoint_append_is_idempotent(spark, odd_dir):
