@@ -112,10 +112,17 @@ def bus_rating_categories(bus_cards: DataFrame, rating_labels: DataFrame) -> Dat
             .select("bus_id", *[F.coalesce(F.col(m), F.lit("N/A")).alias(m) for m in METRICS]))
 
 
-def declared_reviews(header) -> Column:
-    """The review total a bus page declares: digits directly followed by white space and 'reviews'."""
+def declared_reviews(header, strip_commas: bool = False) -> Column:
+    """The review total a bus page declares: digits directly followed by white space and 'reviews'.
+
+    Digits only, as the capture reads it, so '1,249 reviews' gives 249;
+    ``strip_commas=True`` reads thousands separators and gives 1249.
+    """
     pattern = rf"([0-9]+){WS_CLASS}+reviews"
-    digits = F.regexp_extract(F.lower(col(header)), pattern, 1)
+    text = F.lower(col(header))
+    if strip_commas:
+        text = F.regexp_replace(text, r"([0-9]),(?=[0-9]{3})", "$1")
+    digits = F.regexp_extract(text, pattern, 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

@@ -34,10 +34,12 @@ def run_stream_route_sentiment_counts(spark, data_dir):
 
 
 def run_stream_review_rows_to_store(spark, data_dir):
+    """Stream the checkpoint into the de-duplicated store, then write the store as one table."""
     jobs.use_disk_backed_state(spark)
+    work = new_work_path(spark, "stream_review_store")
     rows = jobs.checkpoint_row_stream(spark, data_dir, FILE)
-    return jobs.stream_to_table(spark, jobs.store_rows(rows), jobs.ROW_KEY,
-                                new_work_path(spark, "stream_review_store"))
+    jobs.stream_to_table(spark, jobs.store_rows(rows), jobs.ROW_KEY, work).write.parquet(f"{work}/store")
+    return spark.read.parquet(f"{work}/store")
 
 
 _KEY_SQL = ", ".join(jobs.ROW_KEY)

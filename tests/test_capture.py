@@ -117,3 +117,12 @@ def test_review_rows_and_resume_match_sql(spark, request, which):
     cards, labels, reviews = (read_table(spark, d, n) for n in ["bus_cards", "rating_labels", "review_cards"])
     assert_same_rows(c.capture_to_review_rows(cards, labels, reviews), d, c.CAPTURE_TO_REVIEW_ROWS_SQL)
     assert_same_rows(ingest.run_resume_capture_by_route(spark, d), d, c.RESUME_CAPTURE_BY_ROUTE_SQL)
+
+
+def test_declared_totals_with_and_without_commas(spark):
+    df = spark.createDataFrame([("1,249 reviews",), ("Showing 152  reviews",), ("87 Reviews",), ("Ratings",), (None,)],
+                               "h string")
+    plain = [r[0] for r in df.select(c.declared_reviews("h")).collect()]
+    commas = [r[0] for r in df.select(c.declared_reviews("h", strip_commas=True)).collect()]
+    assert plain == [249, 152, 87, None, None]
+    assert commas == [1249, 152, 87, None, None]
