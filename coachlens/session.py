@@ -42,23 +42,25 @@ def build_session(app: str = "coachlens", cpus: int | str = "*", shuffle_partiti
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session runs in local mode, a new folder is made and registered as the
-    checkpoint folder; on a cluster an unset value is an error, because a
-    machine-local folder is not visible to the executors.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
+    already registered with the context). When neither is set and the session
+    runs in local mode, a new folder is made and registered as the checkpoint
+    folder; on a cluster an unset value is an error, because a machine-local
+    folder is not visible to the executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="coachlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="coachlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlens.functions.text import mdy_date, ustrip
+from coachlens.operators.checkpoint import append_new_routes
 from coachlens.operators.sentiment import label, lexicon_entries, lexicon_sum, literal_map
 from coachlens.schema import RAW_COLUMNS, REVIEW_ROWS
 
@@ -118,3 +119,22 @@ def stream_to_table(spark: SparkSession, agg: DataFrame, keys: list[str], work_d
     query = run_update_stream(agg, keys, work_dir)
     query.awaitTermination()
     return current_table(spark, work_dir, keys, agg.schema)
+
+
+def stream_routes_into_checkpoint(rows: DataFrame, checkpoint_path: str, work_dir: str, available_now: bool = True):
+    """Append streamed review rows to the capture checkpoint, skipping routes it already holds.
+
+    Each micro-batch appends the rows of routes that the checkpoint did not
+    hold before the batch (one committed write per batch). A batch replayed
+    after a failure finds its routes processed and appends nothing, so a
+    restart never repeats a route.
+    """
+    spark = rows.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_new_routes(spark, batch, checkpoint_path)
+
+    writer = (rows.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

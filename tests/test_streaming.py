@@ -67,3 +67,27 @@ def test_route_sentiment_stream_labels_empty_text_neutral(spark, small_dir):
     rows = spark.createDataFrame([("OP", " R ", "")], "operator string, route string, review_text string")
     out = jobs.route_sentiment_counts(rows, words).collect()
     assert [(r.route, r.label, r.rows) for r in out] == [("R", "Neutral", 1)]
+
+
+def test_streamed_routes_enter_the_checkpoint_once(spark, odd_dir):
+    from coachlens.operators.checkpoint import read_checkpoint
+    from coachlens.schema import REVIEW_ROWS
+    slices = _capture_order_slices(odd_dir, 4)
+    src = tempfile.mkdtemp(prefix="coachlens-stream-src-")
+    work = tempfile.mkdtemp(prefix="coachlens-stream-work-")
+    target = os.path.join(work, "checkpoint-table")
+    _arrive(src, slices[:2], 0)
+    jobs.stream_routes_into_checkpoint(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1), target, work).awaitTermination()
+    _arrive(src, slices[2:], 2)
+    jobs.stream_routes_into_checkpoint(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1), target, work).awaitTermination()
+    got = read_checkpoint(spark, target, REVIEW_ROWS)
+    # every route comes from the first file (batch) that held it, with all of that batch's rows
+    import pyarrow as pa
+    seen, expected = set(), 0
+    for piece in slices:
+        routes = set(piece.column("route").to_pylist())
+        fresh = routes - seen
+        expected += sum(1 for r in piece.column("route").to_pylist() if r in fresh)
+        seen |= routes
+    assert got.count() == expected
+    assert got.select("route").distinct().count() == len(seen)
