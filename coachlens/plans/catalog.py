@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coachlens.operators.ranking import top_k
 from coachlens.operators.repair import read_side_repair
-from coachlens.plans.dashboard import (_r, is_negative, sentiment_counts, top_buses_by_reviews,
+from coachlens.plans.dashboard import (repaired_reviews, is_negative, sentiment_counts, top_buses_by_reviews,
                                        top_routes_by_reviews)
 from coachlens.plans.sqltext import over_repaired, ranked
 from coachlens.sources.tables import review_store
@@ -165,51 +165,51 @@ def run_named_query(store: DataFrame, name: str, **params) -> DataFrame:
 
 
 def run_top_buses_punctuality(spark, data_dir):
-    return top_buses_by_metric(_r(spark, data_dir), "Punctuality")
+    return top_buses_by_metric(repaired_reviews(spark, data_dir), "Punctuality")
 
 
 def run_top_buses_cleanliness(spark, data_dir):
-    return top_buses_by_metric(_r(spark, data_dir), "Cleanliness")
+    return top_buses_by_metric(repaired_reviews(spark, data_dir), "Cleanliness")
 
 
 def run_top_buses_seat_comfort(spark, data_dir):
-    return top_buses_by_metric(_r(spark, data_dir), "Seat_comfort")
+    return top_buses_by_metric(repaired_reviews(spark, data_dir), "Seat_comfort")
 
 
 def run_top_buses_ac(spark, data_dir):
-    return top_buses_by_metric(_r(spark, data_dir), "AC")
+    return top_buses_by_metric(repaired_reviews(spark, data_dir), "AC")
 
 
 def run_top_buses_driving(spark, data_dir):
-    return top_buses_by_metric(_r(spark, data_dir), "Driving")
+    return top_buses_by_metric(repaired_reviews(spark, data_dir), "Driving")
 
 
 def run_latest_positive_reviews(spark, data_dir):
-    return latest_positive_reviews(_r(spark, data_dir))
+    return latest_positive_reviews(repaired_reviews(spark, data_dir))
 
 
 def run_latest_negative_reviews(spark, data_dir):
-    return latest_negative_reviews(_r(spark, data_dir))
+    return latest_negative_reviews(repaired_reviews(spark, data_dir))
 
 
 def run_top_rated_routes(spark, data_dir):
-    return top_rated_routes(_r(spark, data_dir))
+    return top_rated_routes(repaired_reviews(spark, data_dir))
 
 
 def run_cheapest_buses(spark, data_dir):
-    return cheapest_buses(_r(spark, data_dir))
+    return cheapest_buses(repaired_reviews(spark, data_dir))
 
 
 def run_routes_most_negative(spark, data_dir):
-    return routes_most_negative(_r(spark, data_dir))
+    return routes_most_negative(repaired_reviews(spark, data_dir))
 
 
 def run_top_star_reviews(spark, data_dir):
-    return top_star_reviews(_r(spark, data_dir))
+    return top_star_reviews(repaired_reviews(spark, data_dir))
 
 
 def run_buses_most_five_star(spark, data_dir):
-    return buses_most_five_star(_r(spark, data_dir))
+    return buses_most_five_star(repaired_reviews(spark, data_dir))
 
 
 def run_named_query_runner(spark, data_dir, name: str = "Top 10 buses by punctuality", **params):

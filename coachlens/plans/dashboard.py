@@ -17,7 +17,8 @@ from coachlens.schema import METRICS
 from coachlens.sources.tables import review_store
 
 
-def _r(spark: SparkSession, data_dir: str) -> DataFrame:
+def repaired_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored review table of ``data_dir`` as the dashboard reads it."""
     return read_side_repair(review_store(spark, data_dir))
 
 
@@ -182,57 +183,57 @@ NEGATIVE_SHARE_SQL = over_repaired(
 
 
 def run_overview_kpis(spark, data_dir):
-    return overview_kpis(_r(spark, data_dir))
+    return overview_kpis(repaired_reviews(spark, data_dir))
 
 
 def run_star_distribution(spark, data_dir):
-    return star_distribution(_r(spark, data_dir))
+    return star_distribution(repaired_reviews(spark, data_dir))
 
 
 def run_star_share(spark, data_dir):
-    return star_share(_r(spark, data_dir))
+    return star_share(repaired_reviews(spark, data_dir))
 
 
 def run_monthly_reviews(spark, data_dir):
-    return monthly_reviews(_r(spark, data_dir))
+    return monthly_reviews(repaired_reviews(spark, data_dir))
 
 
 def run_peak_month(spark, data_dir):
-    return peak_month(_r(spark, data_dir))
+    return peak_month(repaired_reviews(spark, data_dir))
 
 
 def run_top_buses_by_reviews(spark, data_dir):
-    return top_buses_by_reviews(_r(spark, data_dir))
+    return top_buses_by_reviews(repaired_reviews(spark, data_dir))
 
 
 def run_top_routes_by_reviews(spark, data_dir):
-    return top_routes_by_reviews(_r(spark, data_dir))
+    return top_routes_by_reviews(repaired_reviews(spark, data_dir))
 
 
 def run_table_stats(spark, data_dir):
-    return table_stats(_r(spark, data_dir))
+    return table_stats(repaired_reviews(spark, data_dir))
 
 
 def run_filter_bounds(spark, data_dir):
-    return filter_bounds(_r(spark, data_dir))
+    return filter_bounds(repaired_reviews(spark, data_dir))
 
 
 def run_route_list(spark, data_dir):
-    return route_list(_r(spark, data_dir))
+    return route_list(repaired_reviews(spark, data_dir))
 
 
 def run_sentiment_counts(spark, data_dir):
-    return sentiment_counts(_r(spark, data_dir))
+    return sentiment_counts(repaired_reviews(spark, data_dir))
 
 
 def run_sentiment_share(spark, data_dir):
-    return sentiment_share(_r(spark, data_dir))
+    return sentiment_share(repaired_reviews(spark, data_dir))
 
 
 def run_negative_share(spark, data_dir):
-    return negative_share(_r(spark, data_dir))
+    return negative_share(repaired_reviews(spark, data_dir))
 
 
 def run_read_side_repair(spark, data_dir):
     """The repaired view every dashboard query starts from."""
-    return _r(spark, data_dir)
+    return repaired_reviews(spark, data_dir)

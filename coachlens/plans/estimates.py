@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlens.operators.similarity import near_duplicate_reviews
-from coachlens.plans.dashboard import _r
+from coachlens.plans.dashboard import repaired_reviews
 from coachlens.sources.tables import spread
 
 # Relative standard deviation of the distinct-count sketch (1%; the bound asked is 5%).
@@ -35,12 +35,12 @@ def approx_price_percentiles_by_route(r: DataFrame) -> DataFrame:
 
 
 def run_approx_distinct_passengers_by_route(spark, data_dir):
-    return approx_distinct_passengers_by_route(_r(spark, data_dir))
+    return approx_distinct_passengers_by_route(repaired_reviews(spark, data_dir))
 
 
 def run_approx_price_percentiles_by_route(spark, data_dir):
-    return approx_price_percentiles_by_route(_r(spark, data_dir))
+    return approx_price_percentiles_by_route(repaired_reviews(spark, data_dir))
 
 
 def run_near_duplicate_reviews(spark, data_dir):
-    return near_duplicate_reviews(spread(_r(spark, data_dir)))
+    return near_duplicate_reviews(spread(repaired_reviews(spark, data_dir)))

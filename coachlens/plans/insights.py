@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachlens.operators.ranking import top_k, top_k_per_group
-from coachlens.plans.dashboard import _r, is_negative, top_buses_by_reviews, top_routes_by_reviews
+from coachlens.plans.dashboard import repaired_reviews, is_negative, top_buses_by_reviews, top_routes_by_reviews
 from coachlens.plans.sqltext import over_repaired, ranked
 from coachlens.schema import METRICS
 
@@ -260,60 +260,60 @@ MONTHLY_SENTIMENT_TREND_SQL = over_repaired(
 
 
 def run_route_operator_ranking(spark, data_dir):
-    return route_operator_ranking(_r(spark, data_dir))
+    return route_operator_ranking(repaired_reviews(spark, data_dir))
 
 
 def run_all_routes_operator_ranking(spark, data_dir):
-    return all_routes_operator_ranking(_r(spark, data_dir))
+    return all_routes_operator_ranking(repaired_reviews(spark, data_dir))
 
 
 def run_route_mean_operator_price(spark, data_dir):
-    return route_mean_operator_price(_r(spark, data_dir))
+    return route_mean_operator_price(repaired_reviews(spark, data_dir))
 
 
 def run_top_operator_sentiment_mix(spark, data_dir):
-    return top_operator_sentiment_mix(_r(spark, data_dir))
+    return top_operator_sentiment_mix(repaired_reviews(spark, data_dir))
 
 
 def run_metric_means(spark, data_dir):
-    return metric_means(_r(spark, data_dir))
+    return metric_means(repaired_reviews(spark, data_dir))
 
 
 def run_metric_strengths_weaknesses(spark, data_dir):
-    return metric_strengths_weaknesses(_r(spark, data_dir))
+    return metric_strengths_weaknesses(repaired_reviews(spark, data_dir))
 
 
 def run_top_strengths(spark, data_dir):
-    return top_strengths(_r(spark, data_dir))
+    return top_strengths(repaired_reviews(spark, data_dir))
 
 
 def run_top5_operator_metrics(spark, data_dir):
-    return top5_operator_metrics(_r(spark, data_dir))
+    return top5_operator_metrics(repaired_reviews(spark, data_dir))
 
 
 def run_bus_most_negative(spark, data_dir):
-    return bus_most_negative(_r(spark, data_dir))
+    return bus_most_negative(repaired_reviews(spark, data_dir))
 
 
 def run_route_most_negative(spark, data_dir):
-    return route_most_negative(_r(spark, data_dir))
+    return route_most_negative(repaired_reviews(spark, data_dir))
 
 
 def run_budget_picks(spark, data_dir):
-    return budget_picks(_r(spark, data_dir))
+    return budget_picks(repaired_reviews(spark, data_dir))
 
 
 def run_comfort_picks(spark, data_dir):
-    return comfort_picks(_r(spark, data_dir))
+    return comfort_picks(repaired_reviews(spark, data_dir))
 
 
 def run_reliability_picks(spark, data_dir):
-    return reliability_picks(_r(spark, data_dir))
+    return reliability_picks(repaired_reviews(spark, data_dir))
 
 
 def run_operator_comparison(spark, data_dir):
-    return operator_comparison(_r(spark, data_dir))
+    return operator_comparison(repaired_reviews(spark, data_dir))
 
 
 def run_monthly_sentiment_trend(spark, data_dir):
-    return monthly_sentiment_trend(_r(spark, data_dir))
+    return monthly_sentiment_trend(repaired_reviews(spark, data_dir))

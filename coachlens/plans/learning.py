@@ -19,12 +19,12 @@ from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, Imputer, RegexT
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlens.operators.ranking import top_k_per_group
 from coachlens.operators.sentiment import TOKEN_PATTERN
-from coachlens.plans.dashboard import _r
+from coachlens.plans.dashboard import repaired_reviews
 from coachlens.schema import METRICS
 from coachlens.sources.tables import spread
 
@@ -145,16 +145,16 @@ def review_topics(r: DataFrame, k: int = 6, terms: int = 8, per_group: int = 3)
 
 
 def run_sentiment_classifier_from_stars(spark, data_dir):
-    return sentiment_classifier_from_stars(spread(_r(spark, data_dir)))
+    return sentiment_classifier_from_stars(spread(repaired_reviews(spark, data_dir)))
 
 
 def run_bus_clusters_by_metrics(spark, data_dir):
-    return bus_clusters_by_metrics(_r(spark, data_dir))
+    return bus_clusters_by_metrics(repaired_reviews(spark, data_dir))
 
 
 def run_bus_recommendations(spark, data_dir):
-    return bus_recommendations(_r(spark, data_dir))
+    return bus_recommendations(repaired_reviews(spark, data_dir))
 
 
 def run_review_topics(spark, data_dir):
-    return review_topics(spread(_r(spark, data_dir)))
+    return review_topics(spread(repaired_reviews(spark, data_dir)))

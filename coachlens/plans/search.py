@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coachlens.functions.categories import BUS_CATEGORY_SQL_EXPR, bus_category, rating_band, round2_half_even
 from coachlens.operators.ranking import top_k
-from coachlens.plans.dashboard import _r
+from coachlens.plans.dashboard import repaired_reviews
 from coachlens.plans.sqltext import over_repaired, ranked
 from coachlens.schema import BUS_CATEGORIES, METRICS
 
@@ -169,23 +169,23 @@ REVIEW_DISPLAY_SQL = over_repaired(
 
 
 def run_filtered_search(spark, data_dir):
-    return filtered_search(_r(spark, data_dir))
+    return filtered_search(repaired_reviews(spark, data_dir))
 
 
 def run_search_bus_stats(spark, data_dir):
-    return search_bus_stats(filtered_search(_r(spark, data_dir)))
+    return search_bus_stats(filtered_search(repaired_reviews(spark, data_dir)))
 
 
 def run_search_top_buses(spark, data_dir):
-    return search_top_buses(filtered_search(_r(spark, data_dir)))
+    return search_top_buses(filtered_search(repaired_reviews(spark, data_dir)))
 
 
 def run_search_review_page(spark, data_dir):
-    return search_review_page(filtered_search(_r(spark, data_dir)))
+    return search_review_page(filtered_search(repaired_reviews(spark, data_dir)))
 
 
 def run_search_page_count(spark, data_dir):
-    return search_page_count(filtered_search(_r(spark, data_dir)))
+    return search_page_count(filtered_search(repaired_reviews(spark, data_dir)))
 
 
 def run_bus_category_of_reviews(spark, data_dir):
@@ -194,4 +194,4 @@ def run_bus_category_of_reviews(spark, data_dir):
 
 
 def run_review_display(spark, data_dir):
-    return review_display(_r(spark, data_dir))
+    return review_display(repaired_reviews(spark, data_dir))

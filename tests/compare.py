@@ -20,16 +20,6 @@ def duck(data_dir: str, sql: str):
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return ("f", v)
-    if v is None:
-        return ("n", "")
-    if hasattr(v, "isoformat"):
-        return ("s", v.isoformat())
-    return ("s", str(v))
-
-
 def _key(row):
     return tuple(("n", "") if v is None else ("v", round(v, 6) if isinstance(v, float) else str(_plain(v)))
                  for v in row)

@@ -82,7 +82,6 @@ def test_streamed_routes_enter_the_checkpoint_once(spark, odd_dir):
     jobs.stream_routes_into_checkpoint(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1), target, work).awaitTermination()
     got = read_checkpoint(spark, target, REVIEW_ROWS)
     # every route comes from the first file (batch) that held it, with all of that batch's rows
-    import pyarrow as pa
     seen, expected = set(), 0
     for piece in slices:
         routes = set(piece.column("route").to_pylist())
