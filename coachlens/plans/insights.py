@@ -317,3 +317,48 @@ def run_operator_comparison(spark, data_dir):
 
 def run_monthly_sentiment_trend(spark, data_dir):
     return monthly_sentiment_trend(repaired_reviews(spark, data_dir))
+
+
+def route_best_operator(r: DataFrame, route: str | None = None) -> DataFrame:
+    """The first operator of the route ranking (the busiest route by default)."""
+    return route_operator_ranking(r, route, k=1).select("Bus_Name", "avg_rating", "reviews", "avg_price")
+
+
+ROUTE_BEST_OPERATOR_SQL = over_repaired(
+    "SELECT Bus_Name, avg(Star_Rating) AS avg_rating, count(*) AS reviews, avg(Price) AS avg_price FROM R "
+    f"WHERE Bus_Name IS NOT NULL AND Route = {_default_route_sql()} GROUP BY Bus_Name "
+    f"ORDER BY {RANKING_ORDER_SQL} LIMIT 1")
+
+
+def metric_means_wide(r: DataFrame) -> DataFrame:
+    """One row: the mean of each of the eight ratings over all reviews."""
+    return r.agg(*[F.avg(m).alias(f"avg_{m}") for m in METRICS])
+
+
+METRIC_MEANS_WIDE_SQL = over_repaired("SELECT " + ", ".join(f"avg({m}) AS avg_{m}" for m in METRICS) + " FROM R")
+
+# The four ratings the operator comparison chart shows.
+COMPARED_METRICS = ["Punctuality", "Cleanliness", "Seat_comfort", "AC"]
+
+
+def top5_metric_comparison(r: DataFrame) -> DataFrame:
+    """The comparison chart's input: four rating means of the five most-reviewed bus names, long form."""
+    wide = top5_operator_metrics(r).select("Bus_Name", *[F.col(f"avg_{m}").alias(m) for m in COMPARED_METRICS])
+    return wide.unpivot(["Bus_Name"], COMPARED_METRICS, "Metric", "Average_Rating")
+
+
+TOP5_METRIC_COMPARISON_SQL = over_repaired(" UNION ALL ".join(
+    f"SELECT Bus_Name, '{m}' AS Metric, avg({m}) AS Average_Rating FROM R WHERE Bus_Name IN {_top_names_sql(5)} "
+    "GROUP BY Bus_Name" for m in COMPARED_METRICS))
+
+
+def run_route_best_operator(spark, data_dir):
+    return route_best_operator(repaired_reviews(spark, data_dir))
+
+
+def run_metric_means_wide(spark, data_dir):
+    return metric_means_wide(repaired_reviews(spark, data_dir))
+
+
+def run_top5_metric_comparison(spark, data_dir):
+    return top5_metric_comparison(repaired_reviews(spark, data_dir))

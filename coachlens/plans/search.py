@@ -195,3 +195,19 @@ def run_bus_category_of_reviews(spark, data_dir):
 
 def run_review_display(spark, data_dir):
     return review_display(repaired_reviews(spark, data_dir))
+
+
+def search_chart_buses(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The comparison chart's bars: the first k buses of the search ranking with their mean stars."""
+    return search_top_buses(rows, k).select("rank", "Bus_Name", "Star_Rating")
+
+
+SEARCH_CHART_BUSES_SQL = over_repaired(ranked(
+    "SELECT Bus_Name, round_even(avg(Star_Rating) * 100, 0) / 100 AS Star_Rating, count(*) AS Total_Reviews "
+    f"FROM ({_search_rows_sql()}) WHERE Bus_Name IS NOT NULL GROUP BY Bus_Name",
+    "Star_Rating DESC NULLS LAST, Total_Reviews DESC, Bus_Name ASC", 10)).replace(
+    "SELECT * FROM (SELECT CAST(row_number()", "SELECT rank, Bus_Name, Star_Rating FROM (SELECT CAST(row_number()", 1)
+
+
+def run_search_chart_buses(spark, data_dir):
+    return search_chart_buses(filtered_search(repaired_reviews(spark, data_dir)))
