@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, Imputer, RegexTokenizer, StandardScaler,
-                                StopWordsRemover, StringIndexer, VectorAssembler)
+                                StopWordsRemover, VectorAssembler)
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachlens.operators.ids import with_contiguous_ids
 from coachlens.operators.ranking import top_k_per_group
 from coachlens.operators.sentiment import TOKEN_PATTERN
 from coachlens.plans.dashboard import repaired_reviews
@@ -97,23 +98,27 @@ def bus_clusters_by_metrics(r: DataFrame, k: int = 4) -> DataFrame:
 # ---- recommendations ------------------------------------------------------------------------------
 
 def bus_recommendations(r: DataFrame, k: int = 5, anonymous: str = "Unknown Passenger") -> DataFrame:
-    """Top k bus names per named passenger by predicted stars (ALS on mean stars given)."""
+    """Top k bus names per named passenger by predicted stars (ALS on mean stars given).
+
+    Passengers and bus names get dense integer ids from a distributed numbering
+    (no list of names is gathered on the driver), ALS factors the passenger x
+    bus matrix, and the names are joined back to its recommendations.
+    """
     ratings = (r.where(F.col("Name_of_passenger").isNotNull() & (F.col("Name_of_passenger") != anonymous)
                        & F.col("Bus_Name").isNotNull() & F.col("Star_Rating").isNotNull())
                .groupBy("Name_of_passenger", "Bus_Name").agg(F.avg("Star_Rating").alias("stars")))
-    users = StringIndexer(inputCol="Name_of_passenger", outputCol="user", stringOrderType="alphabetAsc").fit(ratings)
-    items = StringIndexer(inputCol="Bus_Name", outputCol="item", stringOrderType="alphabetAsc").fit(ratings)
-    indexed = items.transform(users.transform(ratings))
+    users = with_contiguous_ids(ratings.select("Name_of_passenger").distinct(), "user")
+    items = with_contiguous_ids(ratings.select("Bus_Name").distinct(), "item")
+    indexed = (ratings.join(users, "Name_of_passenger").join(items, "Bus_Name")
+               .select(F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "stars"))
     als = ALS(userCol="user", itemCol="item", ratingCol="stars", rank=8, maxIter=8, regParam=0.1,
               coldStartStrategy="drop", nonnegative=True, seed=SEED)
     model = als.fit(indexed)
     recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    user_names = indexed.select("user", "Name_of_passenger").distinct()
-    item_names = indexed.select("item", "Bus_Name").distinct()
     seen = ratings.select("Name_of_passenger", "Bus_Name", F.lit(True).alias("already_reviewed"))
-    out = (recs.select("user", (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("rec.item").cast("double").alias("item"), F.col("rec.rating").alias("predicted_stars"))
-           .join(user_names, "user").join(item_names, "item")
+    out = (recs.select(F.col("user").cast("long").alias("user"), (F.col("pos") + 1).cast("int").alias("rank"),
+                       F.col("rec.item").cast("long").alias("item"), F.col("rec.rating").alias("predicted_stars"))
+           .join(users, "user").join(items, "item")
            .join(seen, ["Name_of_passenger", "Bus_Name"], "left"))
     return out.select("Name_of_passenger", "rank", "Bus_Name", "predicted_stars",
                       F.coalesce("already_reviewed", F.lit(False)).alias("already_reviewed"))
