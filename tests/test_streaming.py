@@ -90,3 +90,32 @@ def test_streamed_routes_enter_the_checkpoint_once(spark, odd_dir):
         seen |= routes
     assert got.count() == expected
     assert got.select("route").distinct().count() == len(seen)
+
+
+def test_daily_counts_take_rows_thirty_days_late(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from coachlens.schema import RAW_COLUMNS, REVIEW_ROWS
+
+    # Made-up checkpoint rows: the second file arrives later but was captured 30 days earlier.
+    def rows(ts):
+        cols = {"operator": ["OP"], **{c: ["x"] for c in RAW_COLUMNS},
+                "captured_at": pa.array([ts], type=pa.timestamp("us", tz="UTC"))}
+        return pa.table(cols)
+
+    src = tempfile.mkdtemp(prefix="coachlens-stream-late-")
+    work = tempfile.mkdtemp(prefix="coachlens-stream-work-")
+    first = dt.datetime(2025, 12, 31, 12, 0, tzinfo=dt.timezone.utc)
+    _arrive(src, [rows(first)], 0)
+    query = jobs.run_update_stream(jobs.daily_capture_counts(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1)),
+                                   ["operator", "day"], work)
+    query.awaitTermination()
+    _arrive(src, [rows(first - dt.timedelta(days=30))], 1)
+    query = jobs.run_update_stream(jobs.daily_capture_counts(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1)),
+                                   ["operator", "day"], work)
+    query.awaitTermination()
+    schema = jobs.daily_capture_counts(spark.createDataFrame([], REVIEW_ROWS)).schema
+    got = sorted((str(r.day), r.rows) for r in jobs.current_table(spark, work, ["operator", "day"], schema).collect())
+    assert got == [("2025-12-01", 1), ("2025-12-31", 1)]
