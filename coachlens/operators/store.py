@@ -43,11 +43,25 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def load_review_store(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
-    """Append the clean rows whose review_id is not in the table yet; return the table."""
+def load_review_store(spark: SparkSession, clean: DataFrame, path: str, batch_rows: int | None = None) -> DataFrame:
+    """Append the clean rows whose review_id is not in the table yet; return the table.
+
+    The table is created by the first append. With ``batch_rows`` the new rows
+    are appended in review_id ranges of that size, one committed write job per
+    range, so a load stopped half-way leaves whole batches and a rerun skips
+    them; without it the whole load is one committed job.
+    """
     existing = read_store(spark, path)
     fresh = to_store_types(clean).join(existing.select("review_id"), "review_id", "left_anti")
-    fresh.write.mode("append").parquet(path)
+    if batch_rows is None:
+        fresh.write.mode("append").parquet(path)
+    else:
+        low, high = fresh.agg(F.min("review_id"), F.max("review_id")).first()
+        start = low
+        while start is not None and start <= high:
+            batch = fresh.where((F.col("review_id") >= start) & (F.col("review_id") < start + batch_rows))
+            batch.write.mode("append").parquet(path)
+            start += batch_rows
     return spark.read.schema(REVIEW_STORE).parquet(path)
 
 

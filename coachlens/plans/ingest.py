@@ -71,10 +71,14 @@ def run_clean_reviews(spark, data_dir):
     return clean_to_table(spark, data_dir)
 
 
+# Rows per committed append when loading the review table.
+LOAD_BATCH_ROWS = 1_000_000
+
+
 def run_load_review_store(spark, data_dir):
-    """Load the clean rows into a new review table; a second load of the same rows adds nothing."""
+    """Load the clean rows into a new review table in batches; a second load adds nothing."""
     clean = clean_to_table(spark, data_dir)
-    return load_review_store(spark, clean, new_work_path(spark, "review_store"))
+    return load_review_store(spark, clean, new_work_path(spark, "review_store"), batch_rows=LOAD_BATCH_ROWS)
 
 
 def run_upsert_review_store(spark, data_dir):

@@ -137,3 +137,20 @@ def test_read_reviews_csv_edge_file(spark):
     assert first.bus_name == 'Bus "one"' and first.price == "₹1,299" and first.punctuality is None
     assert first.name_of_passenger is None and first.review_text == 'he said "hi"\nnew line'
     assert second.route == " C " and second.bus_name is None and second.review_text is None
+
+
+def test_batched_load_survives_a_stop(spark, odd_dir):
+    clean = clean_reviews(read_table(spark, odd_dir, "review_rows"), read_table(spark, odd_dir, "lexicon")).cache()
+    n = clean.count()
+    path = os.path.join(_tmp(), "store")
+    # a load that stopped after the first batches: only ids below 1500 arrived
+    load_review_store(spark, clean.where(F.col("review_id") < 1500), path, batch_rows=500)
+    assert read_table_count(spark, path) == 1499
+    full = load_review_store(spark, clean, path, batch_rows=500)
+    assert full.count() == n and full.select("review_id").distinct().count() == n
+    again = load_review_store(spark, clean, path, batch_rows=500)
+    assert again.count() == n
+
+
+def read_table_count(spark, path):
+    return spark.read.schema(REVIEW_STORE).parquet(path).count()
