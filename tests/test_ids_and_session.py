@@ -23,3 +23,13 @@ def test_shared_dir_follows_the_session(spark):
     if configured:
         assert folder == configured.rstrip("/")
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from coachlens.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100, numPartitions=cores + 3)
+    assert spread(wide).rdd.getNumPartitions() == cores + 3
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
