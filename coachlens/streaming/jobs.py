@@ -18,7 +18,7 @@ up to 30 days late in and lets Spark drop the state of older days.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlens.functions.text import mdy_date, ustrip
@@ -51,7 +51,12 @@ def daily_capture_counts(rows: DataFrame) -> DataFrame:
             .groupBy("operator", F.window("captured_at", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("captured_at").alias("first_capture"),
                  F.max("captured_at").alias("last_capture"))
-            .select("operator", F.to_date(F.col("w.start")).alias("day"), "rows", "first_capture", "last_capture"))
+            .select("operator", utc_day(F.col("w.start")).alias("day"), "rows", "first_capture", "last_capture"))
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def route_sentiment_counts(rows: DataFrame, words: dict[str, float]) -> DataFrame:
