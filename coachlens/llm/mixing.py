@@ -62,13 +62,16 @@ def letter_quality(text: Column) -> Column:
 
 
 def mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken (words taken, repeats counted) of every document."""
+    """doc_id, source, size, source_size, target and taken (words taken, repeats counted) of every document.
+
+    text_key is the hash of its doc_id and text.
+    """
     text = docs["text"]
     draw = F.coalesce(F.xxhash64(docs["doc_id"].cast("string"), F.lit(SEED)), F.lit(0))
     draw = F.when(docs["doc_id"].isNull(), F.xxhash64(text, F.lit(SEED))).otherwise(draw)
     uniform = (F.shiftrightunsigned(draw, 11) + 0.5) / float(2**53)
     sized = checkpointed(docs.select(
-        docs["doc_id"], docs["source"],
+        docs["doc_id"], docs["source"], F.xxhash64(docs["doc_id"], text).alias("text_key"),
         F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         (-F.log(uniform) / (letter_quality(text) if quality is None else quality)).alias("key")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -87,9 +90,19 @@ def mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
             .join(cells, F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("_cell")))
             .withColumn("before", F.col("offset") + F.col("inner"))
             .withColumn("taken", epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left)))
-            .select("doc_id", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken")))
+            .select("doc_id", "text_key", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them. A document of which half or more is taken counts as whole."""
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    wanted = (mix(docs).where("taken > 0").withColumn("copies", copies).groupBy("text_key")
+              .agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(docs["doc_id"], docs["text"]).alias("text_key"))
+    return (rows.join(wanted, "text_key").dropDuplicates(["text_key"])
+            .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix over the whole documents table."""
-    return mix(read_corpus(spark, data_dir))
+    return mix(read_corpus(spark, data_dir)).drop("text_key")

@@ -151,7 +151,10 @@ def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> Dat
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id, class_id and n_links (different texts linked with this one) of every document, with its text_key."""
+    """doc_id, class_id and n_links (different texts linked with this one) of every document.
+
+    text_key names its text, and class the class, also where doc_ids are null.
+    """
     keyed = docs.select(docs["doc_id"], text_key(docs["text"]).alias("node"), docs["text"].alias("text"))
     firsts = keyed.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     texts = keyed.dropDuplicates(["node"])
@@ -161,10 +164,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     ids = (firsts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")).join(degree, "node", "left"))
     class_ids = ids.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    ids = ids.join(class_ids, "class").select(F.col("node").alias("text_key"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    ids = ids.join(class_ids, "class").select(F.col("node").alias("text_key"), "class", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return keyed.select("doc_id", F.col("node").alias("text_key")).join(ids, "text_key")
 
 
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class, the document with the smallest doc_id stays."""
+    classes = near_duplicate_classes(docs)
+    chosen = classes.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("chosen"))
+    rows = docs.select(F.struct("*").alias("doc"), text_key(docs["text"]).alias("text_key"))
+    return (rows.join(chosen.select("chosen.*").withColumnRenamed("doc_id", "chosen_id"), "text_key")
+            .where(F.col("doc.doc_id").eqNullSafe(F.col("chosen_id"))).dropDuplicates(["text_key"]).select("doc.*"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate classes of the whole documents table."""
     return near_duplicate_classes(read_corpus(spark, data_dir)).select("doc_id", "class_id", "n_links")

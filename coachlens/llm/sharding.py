@@ -76,6 +76,11 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: list[str] | N
     return placed.select("doc.*", "n_bytes", *[entry[c].alias(c) for c in ("shard", "shard_bytes", "shard_docs")])
 
 
+def sharded_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with their shard; columns of ``docs`` named like the new ones give way."""
+    return assign_shards(docs, keep=[c for c in docs.columns if c not in ("n_bytes", "shard", "shard_bytes", "shard_docs")])
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards of the whole documents table."""
     return assign_shards(read_corpus(spark, data_dir))

@@ -164,6 +164,12 @@ def classify(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None)
     return map_texts(docs, keep or ["doc_id"], result, judge)
 
 
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the classifier keeps."""
+    rows = docs.select(F.struct("*").alias("doc"), docs["doc_id"], docs["text"])
+    return classify(rows, labels, keep=["doc"]).where("kept").select("doc.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier fitted on and applied to the whole documents table."""
     return classify(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
