@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from coachlens.functions.text import MONTHS, WS_CLASS, col, day_month_year_to_mdy, ustrip
 from coachlens.schema import METRICS, RAW_COLUMNS
 
-# An <a ...>...</a> element; attribute values may hold '>' inside quotes.
-_OPEN_TAG = r"""<a\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# An <a ...>...</a> element; attribute values may hold '>' inside quotes. The possessive
+# quantifiers keep long tags from recursing once per character.
+_OPEN_TAG = r"""<a\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 ANCHOR = rf"(?is){_OPEN_TAG}.*?</a\s*>"
 OPEN_TAG = rf"(?is)^({_OPEN_TAG})"
 CONTENT = rf"(?is)^{_OPEN_TAG}(.*)</a\s*>$"

@@ -1,6 +1,8 @@
-"""Contiguous row ids (1..N) without sorting the table in one task.
+"""Contiguous row ids (1..N) that depend on the rows alone.
 
-The rows are first written to the checkpoint folder together with
+The rows are sorted by a hash of all columns (then by the columns), which Spark
+does by range partitioning. So the same rows always get the same ids, whatever
+the number of partitions. They are then written to the checkpoint folder with
 ``monotonically_increasing_id``, whose upper bits are the partition index and
 whose lower 33 bits count rows inside the partition. The saved rows no longer
 depend on task order, so a lost executor cannot renumber them. Counting the
@@ -19,9 +21,9 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_contiguous_ids(df: DataFrame, id_col: str = "review_id") -> DataFrame:
-    """``df`` with ``id_col`` = 1..N as its first column (order of ids left to the partitions)."""
+    """``df`` with ``id_col`` = 1..N as its first column in the order of the rows' hashes."""
     shared_dir(df.sparkSession)
-    staged = df.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    staged = df.orderBy(F.xxhash64(*df.columns), *df.columns).withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("__mid"), 33)
     sizes = staged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))

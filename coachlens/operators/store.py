@@ -20,12 +20,12 @@ TEXT_LIMITS = {"Route": 255, "Bus_Name": 255, "Bus_Type": 255, "Name_of_passenge
 MATCH_KEY = ["operator", "Route", "Bus_Name", "Name_of_passenger", "Date_of_Review", "Review_Text"]
 
 
-def to_store_types(rows: DataFrame) -> DataFrame:
-    """Project rows to the table's column order, types and text lengths."""
+def to_store_types(rows: DataFrame, cut: bool = True) -> DataFrame:
+    """Project rows to the table's column order, types and, if ``cut``, text lengths."""
     out = []
     for f in REVIEW_STORE.fields:
         c = F.col(f.name)
-        if f.name in TEXT_LIMITS:
+        if cut and f.name in TEXT_LIMITS:
             c = F.substring(c, 1, TEXT_LIMITS[f.name])
         elif f.name == "Sentiment_Score":
             c = F.round(c.cast("double"), 4)
@@ -72,10 +72,10 @@ def merge_by_content(target: DataFrame, source: DataFrame) -> DataFrame:
     keep their row with the smallest review_id. The id is the smallest table
     id of the key, or, for keys only in the source, the largest table id plus
     the source row's own id (distinct, since source ids are distinct).
-    Nulls in the key compare equal. Each side is reduced to one row per key
+    Nulls in the key compare equal, and texts are compared and kept uncut. Each side is reduced to one row per key
     before the join, with partial aggregation inside each task.
     """
-    source = to_store_types(source)
+    source = to_store_types(source, cut=False)
     others = [c for c in STORE_COLUMNS if c not in MATCH_KEY]
 
     def one_per_key(df: DataFrame, prefix: str) -> DataFrame:

@@ -71,14 +71,14 @@ def run_clean_reviews(spark, data_dir):
     return clean_to_table(spark, data_dir)
 
 
-# Rows per committed append when loading the review table.
-LOAD_BATCH_ROWS = 1_000_000
+# Committed appends when loading the review table, however many rows it has.
+LOAD_BATCHES = 8
 
 
 def run_load_review_store(spark, data_dir):
     """Load the clean rows into a new review table in batches; a second load adds nothing."""
     clean = clean_to_table(spark, data_dir)
-    return load_review_store(spark, clean, new_work_path(spark, "review_store"), batch_rows=LOAD_BATCH_ROWS)
+    return load_review_store(spark, clean, new_work_path(spark, "review_store"), batch_rows=clean.count() // LOAD_BATCHES + 1)
 
 
 def run_upsert_review_store(spark, data_dir):

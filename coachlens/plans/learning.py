@@ -100,6 +100,9 @@ def bus_clusters_by_metrics(r: DataFrame, k: int = 4) -> DataFrame:
 def bus_recommendations(r: DataFrame, k: int = 5, anonymous: str = "Unknown Passenger") -> DataFrame:
     """Top k bus names per named passenger by predicted stars (ALS on mean stars given).
 
+    Candidates are the buses on routes that the passenger has reviewed, without
+    those already reviewed, so no passenger is scored against every bus.
+
     Passengers and bus names get dense integer ids from a distributed numbering
     (no list of names is gathered on the driver), ALS factors the passenger x
     bus matrix, and the names are joined back to its recommendations.
@@ -114,14 +117,15 @@ def bus_recommendations(r: DataFrame, k: int = 5, anonymous: str = "Unknown Pass
     als = ALS(userCol="user", itemCol="item", ratingCol="stars", rank=8, maxIter=8, regParam=0.1,
               coldStartStrategy="drop", nonnegative=True, seed=SEED)
     model = als.fit(indexed)
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    seen = ratings.select("Name_of_passenger", "Bus_Name", F.lit(True).alias("already_reviewed"))
-    out = (recs.select(F.col("user").cast("long").alias("user"), (F.col("pos") + 1).cast("int").alias("rank"),
-                       F.col("rec.item").cast("long").alias("item"), F.col("rec.rating").alias("predicted_stars"))
-           .join(users, "user").join(items, "item")
-           .join(seen, ["Name_of_passenger", "Bus_Name"], "left"))
-    return out.select("Name_of_passenger", "rank", "Bus_Name", "predicted_stars",
-                      F.coalesce("already_reviewed", F.lit(False)).alias("already_reviewed"))
+    on_routes = r.where(F.col("Route").isNotNull())
+    travelled = on_routes.select("Name_of_passenger", "Route").distinct().join(users, "Name_of_passenger")
+    served = on_routes.select("Bus_Name", "Route").distinct().join(items, "Bus_Name")
+    candidates = (travelled.join(served, "Route").select("Name_of_passenger", "user", "Bus_Name", "item").distinct()
+                  .join(ratings, ["Name_of_passenger", "Bus_Name"], "left_anti")
+                  .withColumn("user", F.col("user").cast("int")).withColumn("item", F.col("item").cast("int")))
+    scored = model.transform(candidates).withColumnRenamed("prediction", "predicted_stars")
+    best = top_k_per_group(scored, ["Name_of_passenger"], [F.desc("predicted_stars"), F.asc("Bus_Name")], k)
+    return best.select("Name_of_passenger", "rank", "Bus_Name", "predicted_stars")
 
 
 # ---- topics ----------------------------------------------------------------------------------------
@@ -133,13 +137,12 @@ def review_topics(r: DataFrame, k: int = 6, terms: int = 8, per_group: int = 3)
     prep = Pipeline(stages=[
         RegexTokenizer(inputCol="Review_Text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False),
         StopWordsRemover(inputCol="words", outputCol="kept"),
-        CountVectorizer(inputCol="kept", outputCol="features", vocabSize=5000, minDF=3)]).fit(texts)
+        CountVectorizer(inputCol="kept", outputCol="features", vocabSize=2**18, minDF=1)]).fit(texts)
     vocab = prep.stages[-1].vocabulary
     docs = prep.transform(texts)
     lda = LDA(k=k, maxIter=25, seed=SEED, optimizer="online", featuresCol="features").fit(docs)
-    vocab_col = F.array(*[F.lit(w) for w in vocab])
-    described = lda.describeTopics(terms).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(vocab_col, i + 1)).alias("terms"))
+    described = r.sparkSession.createDataFrame(
+        [(t.topic, [vocab[i] for i in t.termIndices]) for t in lda.describeTopics(terms).collect()], "topic int, terms array<string>")
     weights = (lda.transform(docs)
                .select("operator", "Route", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "w"))
                .groupBy("operator", "Route", "topic").agg(F.avg("w").alias("weight"), F.count(F.lit(1)).alias("reviews")))

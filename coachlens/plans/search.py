@@ -60,10 +60,9 @@ def filtered_search(r: DataFrame, spec: FilterSpec | None = None) -> DataFrame:
         tests.append(F.col("Bus_Name").like(spec.name_like))
     if spec.route_regex:
         tests.append(F.col("Route").rlike(spec.route_regex))
-    cond = tests[0]
-    for t in tests[1:]:
-        cond = cond & t
-    return rows.where(F.coalesce(cond, F.lit(False)))
+    for test in tests:
+        rows = rows.where(test)
+    return rows
 
 
 def _search_rows_sql() -> str:

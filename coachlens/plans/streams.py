@@ -1,34 +1,32 @@
 """Streaming jobs over the checkpoint table of ``data_dir``, run to the end of the input.
 
-Each run streams the review_rows file with its own state and output folder
+Each run streams the review_rows table with its own state and output folder
 under the shared folder; a second run over the same folder would resume.
 """
 
 from __future__ import annotations
 
 from coachlens.functions.text import WS_CLASS
-from coachlens.session import new_work_path
+from coachlens.session import new_work_path, table_path
 from coachlens.sources.tables import read_table
 from coachlens.streaming import jobs
 
-FILE = "review_rows.parquet"
-
 
 def run_stream_monthly_reviews(spark, data_dir):
-    rows = jobs.checkpoint_row_stream(spark, data_dir, FILE)
+    rows = jobs.table_row_stream(spark, table_path(data_dir, "review_rows"))
     return jobs.stream_to_table(spark, jobs.monthly_counts(rows), ["operator", "month"],
                                 new_work_path(spark, "stream_monthly_reviews"))
 
 
 def run_stream_capture_daily_counts(spark, data_dir):
-    rows = jobs.checkpoint_row_stream(spark, data_dir, FILE)
+    rows = jobs.table_row_stream(spark, table_path(data_dir, "review_rows"))
     return jobs.stream_to_table(spark, jobs.daily_capture_counts(rows), ["operator", "day"],
                                 new_work_path(spark, "stream_capture_daily_counts"))
 
 
 def run_stream_route_sentiment_counts(spark, data_dir):
     words = jobs.word_valences(read_table(spark, data_dir, "lexicon"))
-    rows = jobs.checkpoint_row_stream(spark, data_dir, FILE)
+    rows = jobs.table_row_stream(spark, table_path(data_dir, "review_rows"))
     return jobs.stream_to_table(spark, jobs.route_sentiment_counts(rows, words), ["route", "label"],
                                 new_work_path(spark, "stream_route_sentiment_counts"))
 
@@ -37,7 +35,7 @@ def run_stream_review_rows_to_store(spark, data_dir):
     """Stream the checkpoint into the de-duplicated store, then write the store as one table."""
     jobs.use_disk_backed_state(spark)
     work = new_work_path(spark, "stream_review_store")
-    rows = jobs.checkpoint_row_stream(spark, data_dir, FILE)
+    rows = jobs.table_row_stream(spark, table_path(data_dir, "review_rows"))
     jobs.stream_to_table(spark, jobs.store_rows(rows), jobs.ROW_KEY, work).write.parquet(f"{work}/store")
     return spark.read.parquet(f"{work}/store")
 

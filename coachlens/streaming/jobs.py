@@ -8,11 +8,10 @@ the batch id, overwriting it if the batch is replayed after a failure, so the
 output is exactly-once. The table's current content is, for every key, the
 row of the latest batch that touched it.
 
-Late rows need no special care where the key has no event-time part (months
-of the review date, routes, whole rows): their totals simply change again.
-The daily capture counts are keyed by the capture day, so that job uses a
-watermark on captured_at that keeps a day open for 31 days, which lets rows
-up to 30 days late in and lets Spark drop the state of older days.
+Late rows need no special care: their key's totals simply change again. No job
+uses a watermark, so files may arrive in any order and no row is ever dropped.
+The state is one row per key (operator and month or day, route and label, or
+distinct checkpoint row).
 """
 
 from __future__ import annotations
@@ -23,15 +22,23 @@ from pyspark.sql import functions as F
 
 from coachlens.functions.text import mdy_date, ustrip
 from coachlens.operators.checkpoint import append_new_routes
-from coachlens.operators.sentiment import label, lexicon_entries, lexicon_sum, literal_map
+from coachlens.operators.sentiment import label, lexicon_entries, lexicon_sum, literal_lookup
 from coachlens.schema import RAW_COLUMNS, REVIEW_ROWS
 
 ROW_KEY = ["operator", *RAW_COLUMNS]
-LATE_ALLOWANCE = "31 days"
+
+
+def table_row_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Checkpoint rows of the Parquet table at ``path``, be it a single file or a folder of part files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return checkpoint_row_stream(spark, path)
+    return checkpoint_row_stream(spark, location.getParent().toString(), location.getName())
 
 
 def checkpoint_row_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1000) -> DataFrame:
     """Checkpoint rows of the Parquet files in ``source_dir`` as a stream, oldest file first."""
     return (spark.readStream.schema(REVIEW_ROWS)
             .option("pathGlobFilter", file_glob)
@@ -47,11 +54,9 @@ def monthly_counts(rows: DataFrame) -> DataFrame:
 
 def daily_capture_counts(rows: DataFrame) -> DataFrame:
     """Rows per operator and UTC capture day, with the first and last capture time."""
-    return (rows.withWatermark("captured_at", LATE_ALLOWANCE)
-            .groupBy("operator", F.window("captured_at", "1 day").alias("w"))
+    return (rows.groupBy("operator", utc_day(F.col("captured_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("captured_at").alias("first_capture"),
-                 F.max("captured_at").alias("last_capture"))
-            .select("operator", utc_day(F.col("w.start")).alias("day"), "rows", "first_capture", "last_capture"))
+                 F.max("captured_at").alias("last_capture")))
 
 
 def utc_day(ts) -> Column:
@@ -61,7 +66,7 @@ def utc_day(ts) -> Column:
 
 def route_sentiment_counts(rows: DataFrame, words: dict[str, float]) -> DataFrame:
     """Rows per stripped route and lexicon label of the review text as written."""
-    total = lexicon_sum("review_text", literal_map(words))
+    total = lexicon_sum("review_text", literal_lookup(words))
     score = F.round(total / F.sqrt(total * total + F.lit(15.0)), 4)
     return (rows.select(ustrip("route").alias("route"), label(F.when(F.col("review_text").isNotNull(), score)).alias("label"))
             .groupBy("route", "label").agg(F.count(F.lit(1)).alias("rows")))
@@ -74,7 +79,7 @@ def store_rows(rows: DataFrame) -> DataFrame:
 
 
 def word_valences(lexicon: DataFrame) -> dict[str, float]:
-    """The lexicon's word valences, size-checked, to place in a streaming plan."""
+    """The lexicon's word valences, to place in a streaming plan."""
     return lexicon_entries(lexicon, "word")
 
 

@@ -38,6 +38,8 @@ def test_recommendations_rank_per_passenger(reviews):
     per_user = recs.groupBy("Name_of_passenger").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per_user.where((F.col("n") > 3) | (F.col("m") > 3)).count() == 0
     assert recs.where(F.col("Name_of_passenger") == "Unknown Passenger").count() == 0
+    assert recs.count() > 0
+    assert recs.join(reviews.where("Star_Rating is not null"), ["Name_of_passenger", "Bus_Name"], "left_semi").count() == 0
 
 
 def test_topics_per_group(reviews):
