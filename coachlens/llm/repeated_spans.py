@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import RollingHash, checkpointed, covered, read_corpus
+from coachlens.llm.texts import RollingHash, checkpointed, covered, read_corpus, release_finished
 
 LENGTH = 200
 ANCHOR = 50
@@ -231,6 +231,7 @@ def repeated_spans(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFra
     pieces = texts.mapInArrow(split, "text_key long, anchor long, piece long, first int, last int")
     common = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     shared = checkpointed(pieces.join(common, "anchor"))
+    release_finished(docs.sparkSession)
 
     kinds = shared.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "first", "last")).alias("place"))
     kinds = checkpointed(kinds)
@@ -241,6 +242,7 @@ def repeated_spans(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFra
         F.pmod(F.xxhash64("anchor"), F.lit(2 * total // shard_pieces + 1)))
     places = kinds.join(mixed, "anchor").select("place.*", "anchor", "piece", shards.alias("shards"), shard.alias("shard"))
     found = checkpointed(shard_repeats(cut_pieces(texts, places)))
+    release_finished(docs.sparkSession)
 
     twins = kinds.where("n > 1").select("anchor", "piece", F.array(F.struct(
         F.lit(0).alias("low"), (F.col("place.last") - F.col("place.first")).alias("high"))).alias("starts"))

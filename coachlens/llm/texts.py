@@ -28,6 +28,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Frees the disks of steps whose results are checkpointed.
+
+    Spark deletes shuffle files once the driver has collected the plans that
+    made them as garbage, which may otherwise come late in a long job.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows as a Parquet table in the shared folder: columns can then be read one by one."""
     path = new_work_path(df.sparkSession, name)
