@@ -83,7 +83,7 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
         if not len(tied):
             break
         own, after = ranks[tied], rank[np.minimum(suffixes[tied] + known, len(data))]
-        turn = np.lexsort((after, own))
+        turn = np.argsort(own * (len(data) + 1) + after)
         own, after, suffixes[tied] = own[turn], after[turn], suffixes[tied][turn]
         heads = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (after[1:] != after[:-1])))
         rank[suffixes[tied]] = np.repeat(tied[heads] + 1, np.diff(np.append(heads, len(tied))))

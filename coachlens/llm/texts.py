@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator
 
@@ -34,6 +35,7 @@ def release_finished(spark: SparkSession) -> None:
     Spark deletes shuffle files once the driver has collected the plans that
     made them as garbage, which may otherwise come late in a long job.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
