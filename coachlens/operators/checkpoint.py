@@ -2,13 +2,17 @@
 
 A restarted capture must never repeat a route. The processed routes are the
 distinct route texts already in the checkpoint; new rows of those routes are
-dropped with an anti join and the rest is appended in one write job, whose
-commit makes all of its routes visible at once or none of them.
+dropped with an anti join and the rest is appended.
+
+Every append writes a folder of its own. Spark puts the ``_SUCCESS`` file there
+after all others, and only folders that have it are read, so an append shows
+all of its routes at once or, if it was cut off, none.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,14 +21,20 @@ from coachlens.schema import RAW_COLUMNS, REVIEW_ROWS
 CHECKPOINT_COLUMNS = ["operator", *RAW_COLUMNS, "captured_at"]
 
 
+def complete_folders(spark: SparkSession, path: str, name: str = "*") -> list[str]:
+    """The folders under ``path`` whose names match ``name`` and whose write was completed, by name."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_checkpoint(spark: SparkSession, path: str, schema: StructType = REVIEW_ROWS) -> DataFrame:
     """The checkpoint rows at ``path``; an absent checkpoint holds no rows."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return read_folders(spark, complete_folders(spark, path), schema)
 
 
 def unprocessed(new_rows: DataFrame, existing: DataFrame) -> DataFrame:
@@ -40,9 +50,24 @@ def resume_capture_by_route(existing: DataFrame, new_rows: DataFrame) -> DataFra
 
 
 def append_new_routes(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
-    """Append the rows of routes not yet in the checkpoint at ``path`` (one committed write).
+    """Append the rows of routes not yet in the checkpoint at ``path``.
 
     The checkpoint keeps the columns of ``new_rows``, which must include ``route``.
     """
     existing = read_checkpoint(spark, path, new_rows.schema)
-    unprocessed(new_rows, existing).write.mode("append").parquet(path)
+    unprocessed(new_rows, existing).write.parquet(f"{path}/{uuid.uuid4().hex}")
+
+
+def append_streamed_routes(spark: SparkSession, batch: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Append a micro-batch of ``stream`` without the routes that others have put into the checkpoint.
+
+    A route may come in several micro-batches, so the stream's own routes stay
+    open. A micro-batch that is repeated after a failure adds nothing if its
+    first write was completed.
+    """
+    if complete_folders(spark, path, f"{stream}-{batch_id}-*"):
+        return
+    own = set(complete_folders(spark, path, f"{stream}-*"))
+    others = [f for f in complete_folders(spark, path) if f not in own]
+    rows = unprocessed(batch, read_folders(spark, others, batch.schema))
+    rows.write.parquet(f"{path}/{stream}-{batch_id}-{uuid.uuid4().hex}")

@@ -8,10 +8,13 @@ job each, whose commit makes the whole write visible at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachlens.operators.checkpoint import complete_folders, read_folders
 from coachlens.schema import REVIEW_STORE, STORE_COLUMNS
 
 # Column lengths of the loaded table (characters).
@@ -102,6 +105,15 @@ def merge_by_content(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def upsert_review_store(spark: SparkSession, target: DataFrame, source: DataFrame, path: str) -> DataFrame:
-    """Write the merged table to ``path`` in one job and return it as read back."""
-    merge_by_content(target, source).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(REVIEW_STORE).parquet(path)
+    """Merge ``source`` into the table at ``path``, which begins as ``target``, and return it as read back.
+
+    Each merge writes a new version of the table into a folder of its own. The
+    last complete one is the table, so a merge that was cut off has no effect,
+    and merging the same source again changes no row.
+    """
+    versions = complete_folders(spark, path)
+    if versions:
+        target = read_folders(spark, versions[-1:], REVIEW_STORE)
+    version = f"{path}/{len(versions):09d}-{uuid.uuid4().hex}"
+    merge_by_content(target, source).write.parquet(version)
+    return read_folders(spark, [version], REVIEW_STORE)

@@ -8,7 +8,7 @@ per run, then returns what it wrote as read back.
 from __future__ import annotations
 
 from coachlens.operators import capture
-from coachlens.operators.checkpoint import append_new_routes, resume_capture_by_route
+from coachlens.operators.checkpoint import append_new_routes, read_checkpoint, resume_capture_by_route
 from coachlens.operators.clean import clean_reviews, cleaning_fill_report
 from coachlens.operators.store import load_review_store, upsert_review_store
 from coachlens.session import new_work_path
@@ -45,7 +45,7 @@ def run_capture_to_review_rows(spark, data_dir):
     rows = capture.build_review_rows(*_captures(spark, data_dir))
     path = new_work_path(spark, "review_rows_checkpoint")
     append_new_routes(spark, rows, path)
-    return spark.read.parquet(path).select(*capture.REVIEW_ROW_COLUMNS)
+    return read_checkpoint(spark, path, rows.schema).select(*capture.REVIEW_ROW_COLUMNS)
 
 
 def run_resume_capture_by_route(spark, data_dir):

@@ -16,12 +16,14 @@ distinct checkpoint row).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlens.functions.text import mdy_date, ustrip
-from coachlens.operators.checkpoint import append_new_routes
+from coachlens.operators.checkpoint import append_streamed_routes
 from coachlens.operators.sentiment import label, lexicon_entries, lexicon_sum, literal_lookup
 from coachlens.schema import RAW_COLUMNS, REVIEW_ROWS
 
@@ -132,17 +134,17 @@ def stream_to_table(spark: SparkSession, agg: DataFrame, keys: list[str], work_d
 
 
 def stream_routes_into_checkpoint(rows: DataFrame, checkpoint_path: str, work_dir: str, available_now: bool = True):
-    """Append streamed review rows to the capture checkpoint, skipping routes it already holds.
+    """Append streamed review rows to the capture checkpoint, skipping routes that others have put there.
 
-    Each micro-batch appends the rows of routes that the checkpoint did not
-    hold before the batch (one committed write per batch). A batch replayed
-    after a failure finds its routes processed and appends nothing, so a
-    restart never repeats a route.
+    All rows of a route are kept, however many micro-batches they come in.
+    ``work_dir`` names the stream: started again with it, the stream goes on
+    where it stopped and neither repeats nor loses a row.
     """
     spark = rows.sparkSession
+    stream = f"stream-{hashlib.md5(work_dir.encode()).hexdigest()}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new_routes(spark, batch, checkpoint_path)
+        append_streamed_routes(spark, batch, checkpoint_path, stream, batch_id)
 
     writer = (rows.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

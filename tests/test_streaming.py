@@ -4,6 +4,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coachlens.plans import streams
 from coachlens.sources.tables import read_table
@@ -69,27 +70,47 @@ def test_route_sentiment_stream_labels_empty_text_neutral(spark, small_dir):
     assert [(r.route, r.label, r.rows) for r in out] == [("R", "Neutral", 1)]
 
 
-def test_streamed_routes_enter_the_checkpoint_once(spark, odd_dir):
-    from coachlens.operators.checkpoint import read_checkpoint
+def test_streamed_routes_enter_the_checkpoint_whole_and_once(spark, odd_dir):
+    from coachlens.operators.checkpoint import append_new_routes, read_checkpoint
     from coachlens.schema import REVIEW_ROWS
     slices = _capture_order_slices(odd_dir, 4)
     src = tempfile.mkdtemp(prefix="coachlens-stream-src-")
     work = tempfile.mkdtemp(prefix="coachlens-stream-work-")
     target = os.path.join(work, "checkpoint-table")
+    rows = read_table(spark, odd_dir, "review_rows").select(*REVIEW_ROWS.names)
+    known = F.col("route") == rows.agg(F.min("route")).first()[0]
+    append_new_routes(spark, rows.where(known).limit(1), target)
     _arrive(src, slices[:2], 0)
     jobs.stream_routes_into_checkpoint(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1), target, work).awaitTermination()
     _arrive(src, slices[2:], 2)
     jobs.stream_routes_into_checkpoint(jobs.checkpoint_row_stream(spark, src, "*.parquet", 1), target, work).awaitTermination()
     got = read_checkpoint(spark, target, REVIEW_ROWS)
-    # every route comes from the first file (batch) that held it, with all of that batch's rows
-    seen, expected = set(), 0
-    for piece in slices:
-        routes = set(piece.column("route").to_pylist())
-        fresh = routes - seen
-        expected += sum(1 for r in piece.column("route").to_pylist() if r in fresh)
-        seen |= routes
-    assert got.count() == expected
-    assert got.select("route").distinct().count() == len(seen)
+    # The route that was there before stays as it was; all rows of the others arrive, whichever file they came in.
+    assert got.where(known).count() == 1
+    assert got.where(~known).exceptAll(rows.where(~known)).isEmpty() and rows.where(~known).exceptAll(got).isEmpty()
+
+
+def test_a_write_that_was_cut_off_stays_invisible(spark, odd_dir, tmp_path):
+    from coachlens.operators.checkpoint import append_new_routes, read_checkpoint
+    from coachlens.schema import REVIEW_ROWS
+    rows = read_table(spark, odd_dir, "review_rows").select(*REVIEW_ROWS.names)
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        append_new_routes(spark, rows.limit(5), str(tmp_path))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert list(tmp_path.glob("*/*.parquet")) and read_checkpoint(spark, str(tmp_path)).isEmpty()
+    append_new_routes(spark, rows, str(tmp_path))
+    assert read_checkpoint(spark, str(tmp_path)).count() == rows.count()
+
+
+def test_merging_twice_changes_nothing(spark, odd_dir, tmp_path):
+    from coachlens.operators.store import upsert_review_store
+    stored = read_table(spark, odd_dir, "review_store")
+    source = stored.limit(50).withColumn("Star_Rating", F.lit(3))
+    once = upsert_review_store(spark, stored, source, str(tmp_path))
+    twice = upsert_review_store(spark, stored, source, str(tmp_path))
+    assert once.count() and once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
 
 
 def test_daily_counts_take_rows_thirty_days_late(spark):
