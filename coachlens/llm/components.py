@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import checkpointed
+from coachlens.llm.texts import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,17 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round a node takes the smallest label around it, then that label's own
     label, so long chains shorten quickly. Labels stay in Spark; only the number
-    of changed ones reaches the driver.
+    of changed ones reaches the driver. Each round is written as a table, since a
+    checkpoint would keep size estimates that multiply with every join.
     """
-    around = checkpointed(links.select("a", "b").union(links.select("b", "a")).union(links.select("a", "a"))
-                          .union(links.select("b", "b")).distinct())
+    around = written(links.select("a", "b").union(links.select("b", "a")).union(links.select("a", "a"))
+                     .union(links.select("b", "b")).distinct(), "links")
     labels = around.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class"))
-    labels = checkpointed(labels)
+    labels = written(labels, "classes")
     while True:
         near = (around.join(labels, around["b"] == labels["node"]).groupBy("a").agg(F.min("class").alias("near")))
         further = labels.select(F.col("node").alias("near"), F.col("class").alias("far"))
-        after = checkpointed(near.join(further, "near").join(labels, F.col("a") == F.col("node"))
-                             .select("node", F.col("far").alias("class"), (F.col("far") != F.col("class")).alias("changed")))
+        after = written(near.join(further, "near").join(labels, F.col("a") == F.col("node"))
+                        .select("node", F.col("far").alias("class"), (F.col("far") != F.col("class")).alias("changed")), "classes")
         labels = after.select("node", "class")
         if after.where("changed").isEmpty():
             return labels

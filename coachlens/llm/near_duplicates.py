@@ -8,9 +8,11 @@ with a probability equal to their weighted Jaccard similarity. The intervals
 double, so a shingle that stands n times costs about log n processes.
 
 Texts that agree on a whole band of components meet in a bucket. In each
-bucket, members are compared with its best connected ones, which link a group
-without trying all its pairs. Candidates are then verified on the two bags
-themselves, and linked texts form classes.
+bucket, members are first compared with its best connected ones, which links
+most of a group without trying all its pairs. Where a bucket then still holds
+several classes, texts of different classes are compared too, in blocks of
+bounded size, so no link that could join two classes is lost. Candidates are
+verified on the two bags themselves, and linked texts form classes.
 
 Defined cases: equal texts are always one class, a null text counting as empty;
 a text without words is like no other text; equal rows give equal results, one
@@ -35,8 +37,10 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 COMPONENTS = BANDS * ROWS
-#: Members of a bucket that all others are compared with.
+#: Members of a bucket that all others are compared with first.
 HUBS = 3
+#: Texts on each side of a block of signature comparisons, on average at most.
+BLOCK = 256
 #: Share of equal components from which two texts are compared exactly: 0.8 less about three standard errors.
 LEAST_AGREEMENT = 0.69
 
@@ -113,11 +117,15 @@ def signatures(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(sign, "node binary, signature binary, bands array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (node, hub) of texts that share a band, each text with the best connected of its buckets."""
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """node, band and size of every bucket that holds two texts or more."""
     members = signed.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = checkpointed(members.join(sizes, "band"))
+    return members.join(sizes, "band")
+
+
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share a band, each text with the best connected of its buckets."""
     degrees = shared.groupBy("node").agg(F.sum("size").alias("degree"))
     best = Window.partitionBy("band").orderBy(F.desc("degree"), "node")
     hubs = (shared.join(degrees, "node").withColumn("place", F.row_number().over(best)).where(F.col("place") <= HUBS)
@@ -126,6 +134,42 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
+def pairs_between_classes(shared: DataFrame, signed: DataFrame, classes: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Pairs (a, b) of texts that share a band and agree on enough components, but are in different classes (node, class).
+
+    In each bucket, the texts outside its largest class meet all others. Both
+    sides are cut into blocks, so a task holds two blocks at a time however
+    large the bucket is.
+    """
+    members = shared.join(classes, "node", "left").select("node", "band", F.coalesce("class", "node").alias("class"))
+    mixed = (members.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("size")).where("size > largest.n")
+             .select("band", F.col("largest.class").alias("largest"), F.ceil((F.col("size") - F.col("largest.n")) / block).alias("rows"),
+                     F.ceil(F.col("size") / block).alias("columns")))
+    placed = members.join(mixed, "band").join(signed.select("node", "signature"), "node")
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    value = ["band", "node", "class", "signature"]
+    rows = placed.where("class != largest").select(*value, F.lit(True).alias("is_row"), own("rows").alias("row"), every("columns").alias("column"))
+    columns = placed.select(*value, F.lit(False).alias("is_row"), every("rows").alias("row"), own("columns").alias("column"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, COMPONENTS)
+        classes_ = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+        is_row = table.column("is_row").to_numpy()
+        right = np.flatnonzero(~is_row)
+        pairs = [np.empty((0, 2), np.int64)]
+        for i in np.flatnonzero(is_row):
+            other = right[classes_[right] != classes_[i]]
+            close = other[(marks[other] == marks[i]).mean(axis=1) >= LEAST_AGREEMENT]
+            pairs.append(np.column_stack([np.full(len(close), i), close]))
+        found, nodes = np.concatenate(pairs), table.column("node").combine_chunks()
+        return pa.Table.from_arrays([nodes.take(pa.array(found[:, 0])), nodes.take(pa.array(found[:, 1]))], names=["a", "b"])
+
+    close = rows.unionByName(columns).groupBy("band", "row", "column").applyInArrow(compare, "a binary, b binary")
+    return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose bags overlap by ``LEAST_SIMILARITY`` or more."""
     def side(table: DataFrame, name: str, value: str) -> DataFrame:
@@ -151,7 +195,7 @@ def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> Dat
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id, class_id and n_links (different texts linked with this one) of every document.
+    """doc_id, class_id and n_links (the verified links that joined this text to others) of every document.
 
     text_key names its text, and class the class, also where doc_ids are null.
     """
@@ -159,7 +203,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     firsts = keyed.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     texts = keyed.dropDuplicates(["node"])
     signed = written(signatures(texts), "signatures")
-    links = checkpointed(verified_links(candidate_pairs(signed), signed, texts))
+    shared = checkpointed(shared_bands(signed))
+    links = checkpointed(verified_links(hub_pairs(shared), signed, texts))
+    between = pairs_between_classes(shared, signed, connected_components(links))
+    links = checkpointed(links.union(verified_links(between, signed, texts)))
     classes = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     ids = (firsts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")).join(degree, "node", "left"))

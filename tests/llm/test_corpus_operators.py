@@ -141,6 +141,31 @@ def test_near_duplicates_share_a_class(docs, rows):
     assert left.columns == docs.columns and left.count() == len({r["class"] for r in got})
 
 
+@pytest.mark.parametrize("block", [7, near_duplicates.BLOCK])
+def test_drifting_copies_are_classed_like_all_pairs(spark, block, monkeypatch):
+    rng = random.Random(11)
+    texts = []
+    for family in range(3):
+        words = prose(50 + family, 200).split()
+        for step in range(40):
+            words[rng.randrange(len(words))] = f"new{family}x{step}"
+            words[rng.randrange(len(words))] = f"more{family}x{step}"
+            texts.append(" ".join(words))
+        texts += [" ".join(w if rng.random() > 0.03 else "cut" for w in words) for _ in range(20)]
+    bags = [near_duplicates.shingle_bag(t) for t in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and near_duplicates.bag_overlap(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    between = near_duplicates.pairs_between_classes
+    monkeypatch.setattr(near_duplicates, "pairs_between_classes", lambda *tables: between(*tables, block))
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
+
+
 def test_signature_agreement_is_the_weighted_similarity():
     rng = np.random.default_rng(3)
     items = np.unique(rng.integers(0, 2**63, 400).astype(np.uint64))
