@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import RollingHash, read_corpus
+from coachlens.llm.texts import RollingHash, read_corpus, release_finished, written
 
 #: Line hashes in the rolling window, lines a chunk has on average, and the fewest lines of a chunk that may go.
 WINDOW = 2
@@ -63,12 +63,19 @@ def line_chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove, one row per document: doc_id, text_hash and removed, a list of (first_line, n_lines, n_bytes)."""
+    """The chunks to remove, one row per document: doc_id, text_hash and removed, a list of (first_line, n_lines, n_bytes).
+
+    Places and hashes alone show which chunks repeat; only those are written with their bytes, to be compared.
+    """
     chunks = line_chunks(docs)
     place = F.struct("doc_id", "text_hash", "first_line")
-    firsts = (chunks.groupBy("chunk_hash").agg(F.min(F.struct(place.alias("place"), "chunk")).alias("first"), F.max(place).alias("last"))
-              .where(F.col("first.place") != F.col("last")).select("chunk_hash", "first"))
-    later = chunks.join(firsts, "chunk_hash").where(~place.eqNullSafe(F.col("first.place")) & (F.col("chunk") == F.col("first.chunk")))
+    hashes = (chunks.groupBy("chunk_hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where(F.col("first") != F.col("last")).select("chunk_hash", "first"))
+    shared = written(chunks.join(hashes, "chunk_hash").withColumn("is_first", place.eqNullSafe(F.col("first"))).drop("first"), "repeated-chunks")
+    release_finished(docs.sparkSession)
+    # Equal rows share one place, so a first chunk may come several times.
+    firsts = shared.where("is_first").groupBy("chunk_hash").agg(F.min("chunk").alias("first_chunk"))
+    later = shared.where("not is_first").join(firsts, "chunk_hash").where(F.col("chunk") == F.col("first_chunk"))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(
         F.struct("first_line", "n_lines", F.octet_length("chunk").cast("long").alias("n_bytes"))).alias("removed"))
 
