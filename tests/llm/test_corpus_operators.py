@@ -110,6 +110,14 @@ def test_leaks_verbatim_and_reworded(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (4, 1), (100, 1)}
 
 
+def test_short_items_listed_side_by_side_are_leaks(spark):
+    rng = random.Random(21)
+    items = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(18)) for _ in range(60)]
+    listed = spark.createDataFrame([(k, " ".join(items[k : k + 10])) for k in range(0, 60, 10)], "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(listed, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k // 10 * 10, k) for k in range(60)}
+
+
 def test_language_model_base_counts_and_total_probability(docs, rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = [[*WORD.findall((r[1] or "").translate(lower)), "\n"] for r in rows]
