@@ -83,16 +83,14 @@ def known_grams(spark: SparkSession) -> DataFrame:
 
 def voted_spans(votes: DataFrame, key: list[str]) -> DataFrame:
     """The verified spans: key, label, phrase, first (word position) and share of the notice found."""
-    notice = [*key, "notice", "label", "phrase", "grams"]
-    diagonals = (votes.groupBy(*notice, (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.count("*").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high")))
-    along = Window.partitionBy(*key, "notice").orderBy("diagonal")
-    goes_on = (~F.col("phrase") & (F.col("diagonal") - F.lag("diagonal").over(along) <= NEIGHBOURS)
-               & (F.col("low") > F.lag("high").over(along)))
-    spans = (diagonals.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    along = Window.partitionBy(*key, "notice").orderBy("pos", "at")
+    diagonal = F.col("pos") - F.col("at")
+    apart = F.abs(diagonal - F.lag(diagonal).over(along))
+    goes_on = (apart <= F.when(F.col("phrase"), 0).otherwise(NEIGHBOURS)) & (F.col("at") > F.lag("at").over(along))
+    spans = (votes.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
              .withColumn("span", F.sum("starts").over(along))
-             .groupBy(*notice, "span").agg((F.sum("votes") / F.first("grams")).alias("share"),
-                                           F.min(F.col("diagonal") + F.col("low")).alias("first")))
+             .groupBy(*key, "notice", "label", "phrase", "grams", "span")
+             .agg((F.count("*") / F.col("grams")).alias("share"), F.min("pos").alias("first")))
     return spans.where((F.col("share") >= LEAST_SHARE) & (~F.col("phrase") | (F.col("share") == 1)))
 
 

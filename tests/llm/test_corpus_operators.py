@@ -233,6 +233,15 @@ def test_license_places(docs, rows):
     assert got == collections.Counter((r[0], *brute(r[1])) for r in rows)
 
 
+def test_notices_with_a_word_more_or_less_keep_their_label(spark):
+    notice = dict(license_scan.NOTICES)["bsd"].split()
+    middle = len(notice) // 2
+    texts = [notice, notice[:middle] + notice[middle + 1 :], notice[:middle] + ["new"] + notice[middle:],
+             notice[:middle] + ["new"] + notice[middle + 1 :], notice[:middle]]
+    docs = spark.createDataFrame([(i, " ".join(["some", "code", *t, "end"])) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "bsd", 1: "bsd", 2: "bsd", 3: "bsd", 4: ""}
+
+
 def test_repeated_lines_go_once(spark):
     block = "\n".join(f"shared line {i}" for i in range(40))
     texts = [(i, f"own first {i}\nown second {i}\n{block}\nown last {i}") for i in range(5)]
