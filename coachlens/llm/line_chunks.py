@@ -1,10 +1,10 @@
 """Removal of multi-line chunks that repeat anywhere in the corpus.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes chooses the
-chunk boundaries. They depend only on the lines around them, so a block of
-lines is cut alike wherever it stands. A chunk of two or more lines stays at its
-first place (smallest doc_id, then earliest in the text) and goes everywhere
-else, once its bytes have been compared with those at the first place.
+Any two neighbouring lines are a chunk, so a repeated block of two or more
+lines is found whole, whatever stands around it. A chunk stays at its first
+place (smallest doc_id, then earliest in the text) and goes everywhere else,
+once its bytes have been compared with those at the first place. Blank lines
+don't count as lines of a chunk; those between its two lines belong to it.
 
 Defined cases: a null text has no lines; rows equal in doc_id and text are one
 document and get equal results, one each; a null doc_id comes first; an empty
@@ -21,77 +21,105 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import RollingHash, read_corpus, release_finished, written
+from coachlens.llm.texts import read_corpus, release_finished, written
 
-#: Line hashes in the rolling window, lines a chunk has on average, and the fewest lines of a chunk that may go.
-WINDOW = 2
-MEAN_LINES = 4
-LEAST_LINES = 2
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"), docs["text"].alias("text"))
 
-def chunk_starts(lines: list[bytes]) -> list[int]:
-    """The index of the first line of each chunk, then the number of lines."""
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), dtype=np.uint64, count=len(lines))
-    cuts = np.flatnonzero((RollingHash(hashes).windows(WINDOW) >> np.uint64(32)) % np.uint64(MEAN_LINES) == 0) + WINDOW
-    return [0, *(int(c) for c in cuts if c < len(lines)), len(lines)]
 
+def with_places(keyed: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """The texts with the column ``places`` of their document."""
+    d, p = keyed.alias("d"), places.alias("p")
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_hash") == F.col("p.text_hash"))
+    return d.join(p, same, how).select("d.*", "p.places")
 
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk that may go: doc_id, text_hash, first_line, n_lines, chunk (its text) and chunk_hash."""
-    keyed = docs.select(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"), docs["text"].alias("text"))
 
+def line_chunks(keyed: DataFrame) -> DataFrame:
+    """One row per chunk: doc_id, text_hash, first_line, last_line and chunk_hash."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, first, count, chunks = [], [], [], []
+            rows, first, last, hashes = [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 lines = (text.as_py() or "").encode().split(b"\n")
-                starts = chunk_starts(lines)
-                for a, b in zip(starts, starts[1:]):
-                    if b - a >= LEAST_LINES:
-                        rows.append(i)
-                        first.append(a)
-                        count.append(b - a)
-                        chunks.append(b"\n".join(lines[a:b]))
+                filled = [k for k, line in enumerate(lines) if line.strip()]
+                for a, b in zip(filled, filled[1:]):
+                    rows.append(i)
+                    first.append(a)
+                    last.append(b)
+                    hashes.append(xxhash.xxh64_intdigest(b"\n".join(lines[a : b + 1])))
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
-                 pa.array(chunks, pa.binary())], names=["doc_id", "text_hash", "first_line", "n_lines", "chunk"])
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+                 pa.array(np.array(hashes, np.uint64).view(np.int64))], names=["doc_id", "text_hash", "first_line", "last_line", "chunk_hash"])
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    return (keyed.mapInArrow(cut, f"doc_id {kind}, text_hash long, first_line int, n_lines int, chunk binary")
-            .withColumn("chunk_hash", F.xxhash64("chunk")))
+    return keyed.mapInArrow(cut, f"doc_id {kind}, text_hash long, first_line int, last_line int, chunk_hash long")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove, one row per document: doc_id, text_hash and removed, a list of (first_line, n_lines, n_bytes).
+def chunk_bytes(found: DataFrame) -> DataFrame:
+    """The chunks at the ``places`` of each text, with their bytes."""
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, chunks = [], [], []
+            for i, (text, here) in enumerate(zip(batch.column(2), batch.column(3))):
+                lines = text.as_py().encode().split(b"\n")
+                for place in here.as_py():
+                    rows.append(i)
+                    places.append(place)
+                    chunks.append(b"\n".join(lines[place["first_line"] : place["last_line"] + 1]))
+            at = pa.array(rows, pa.int64())
+            columns = [pa.array([p[name] for p in places], kind) for name, kind in (
+                ("first_line", pa.int32()), ("last_line", pa.int32()), ("chunk_hash", pa.int64()), ("is_first", pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *columns, pa.array(chunks, pa.binary())],
+                                             names=["doc_id", "text_hash", "first_line", "last_line", "chunk_hash", "is_first", "chunk"])
+
+    kind = found.schema["doc_id"].dataType.simpleString()
+    return found.mapInArrow(fetch, f"doc_id {kind}, text_hash long, first_line int, last_line int, chunk_hash long, is_first boolean, chunk binary")
+
+
+def repeated_chunks(keyed: DataFrame) -> DataFrame:
+    """The chunks to remove, one row per document: doc_id, text_hash and places, a list of (first_line, last_line).
 
     Places and hashes alone show which chunks repeat; only those are written with their bytes, to be compared.
     """
-    chunks = line_chunks(docs)
+    chunks = line_chunks(keyed)
     place = F.struct("doc_id", "text_hash", "first_line")
     hashes = (chunks.groupBy("chunk_hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where(F.col("first") != F.col("last")).select("chunk_hash", "first"))
-    shared = written(chunks.join(hashes, "chunk_hash").withColumn("is_first", place.eqNullSafe(F.col("first"))).drop("first"), "repeated-chunks")
-    release_finished(docs.sparkSession)
+    places = (chunks.join(hashes, "chunk_hash").withColumn("is_first", place.eqNullSafe(F.col("first")))
+              .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_line", "last_line", "chunk_hash", "is_first")).alias("places")))
+    shared = written(chunk_bytes(with_places(keyed, places, "inner")), "repeated-chunks")
+    release_finished(keyed.sparkSession)
     # Equal rows share one place, so a first chunk may come several times.
     firsts = shared.where("is_first").groupBy("chunk_hash").agg(F.min("chunk").alias("first_chunk"))
     later = shared.where("not is_first").join(firsts, "chunk_hash").where(F.col("chunk") == F.col("first_chunk"))
-    return later.groupBy("doc_id", "text_hash").agg(F.collect_set(
-        F.struct("first_line", "n_lines", F.octet_length("chunk").cast("long").alias("n_bytes"))).alias("removed"))
+    return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_line", "last_line")).alias("places"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, n_lines, n_removed_lines, n_removed_bytes and the remaining text of every document."""
-    removed = repeated_chunks(docs).alias("r")
-    keyed = docs.select(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"), docs["text"].alias("text")).alias("d")
-    joined = keyed.join(removed, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_hash") == F.col("r.text_hash")), "left")
-    gone = F.coalesce("removed", F.array())
-    total = lambda field: F.aggregate(gone, F.lit(0).cast("long"), lambda sum_, x: sum_ + x[field])
-    lines = F.split("text", "\n", -1)
-    kept = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda line, i: ~F.exists(
-        F.col("removed"), lambda x: (i >= x["first_line"]) & (i < x["first_line"] + x["n_lines"]))), "\n"))
-    return joined.select("d.doc_id", F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"),
-                         total("n_lines").alias("n_removed_lines"), total("n_bytes").alias("n_removed_bytes"), kept.alias("text"))
+    """doc_id, n_lines, n_removed_lines, n_removed_bytes (without line ends at the edges) and the remaining text of every document."""
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, places in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                lines = [] if text is None else text.split("\n")
+                gone = np.zeros(len(lines) + 1, bool)
+                for place in places or []:
+                    gone[place["first_line"] : place["last_line"] + 1] = True
+                blocks = int((gone[:-1] & ~gone[1:]).sum())
+                n_bytes = sum(len(line.encode()) + 1 for line, g in zip(lines, gone) if g) - blocks
+                kept = "\n".join(line for line, g in zip(lines, gone) if not g) if places else text
+                rows.append((len(lines), int(gone.sum()), n_bytes, kept))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array(list(c), t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()])]],
+                names=["doc_id", "n_lines", "n_removed_lines", "n_removed_bytes", "text"])
+
+    keyed = keyed_texts(docs)
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    return with_places(keyed, repeated_chunks(keyed), "left").mapInArrow(
+        remove, f"doc_id {kind}, n_lines long, n_removed_lines long, n_removed_bytes long, text string")
 
 
 def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -252,6 +252,17 @@ def test_repeated_lines_go_once(spark):
         assert got[i].n_lines - got[i].n_removed_lines == len(got[i].text.split("\n"))
 
 
+def test_short_repeated_blocks_go_whole(spark):
+    blocks = {n: [f"block {n} line {i}" for i in range(n)] for n in range(2, 7)}
+    texts = [(10 * n + k, "\n".join([f"first {n} {k}", *block, f"last {n} {k}"])) for n, block in blocks.items() for k in range(3)]
+    texts += [(100, "one line\n\n\nmore"), (101, "one line\n\n\nother")]
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, text in texts:
+        n, k = divmod(i, 10)
+        assert got[i].text == (f"first {n} {k}\nlast {n} {k}" if k and i < 100 else text)
+        assert (got[i].n_removed_lines, got[i].n_removed_bytes) == ((n, len("\n".join(blocks[n]))) if k and i < 100 else (0, 0))
+
+
 def test_empty_tables(spark, docs):
     none, benchmark = docs.limit(0), spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
