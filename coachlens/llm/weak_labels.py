@@ -145,7 +145,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     judged = told(1, JUNK_VOTES, F.col("junk_label")) & told(JUNK_VOTES + 1, ABUSE_VOTES, F.col("abuse_label"))
     chosen = (cast.where(F.col("doc_id").isNotNull() & judged).orderBy(known.desc(), F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
               .select(F.col("doc_id").alias("chosen_id"), "votes", "junk_label", "abuse_label").dropDuplicates(["chosen_id"]))
-    texts = docs.select(docs["doc_id"], docs["text"]).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
+    # Rows that share a doc_id give one text, so the sample stays bounded.
+    texts = (docs.select(docs["doc_id"], docs["text"]).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
+             .groupBy("chosen_id", "votes", "junk_label", "abuse_label").agg(F.min("text").alias("text")))
     sample = map_texts(texts, ["votes", "junk_label", "abuse_label"], StructType().add("features", "binary"),
                        lambda text: (features(*look(text)).tobytes(),)).collect()
     bad = np.array([posterior[(*r.votes, r.junk_label, r.abuse_label)] for r in sample])

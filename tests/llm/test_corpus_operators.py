@@ -220,6 +220,14 @@ def test_labellers_and_scorer_find_bad_texts(spark):
     assert sum(kept[i] == (i % 5 > 1) for i in range(300, 600)) >= 290
 
 
+def test_repeated_doc_ids_train_once(spark, monkeypatch):
+    sizes, train = [], weak_labels.train_scorer
+    monkeypatch.setattr(weak_labels, "train_scorer", lambda rows, bad: sizes.append(len(rows)) or train(rows, bad))
+    texts = spark.createDataFrame([(max(i, 100), f"this is the text of row {i}.") for i in range(120)], "doc_id long, text string")
+    weak_labels.fit(texts, spark.createDataFrame([(100, 1, 0)], "doc_id long, quality int, toxic int"))
+    assert sizes == [20]
+
+
 def test_license_places(docs, rows):
     phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 
