@@ -32,6 +32,17 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType) ->
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def replace_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the new content of the table at ``path`` and return it as read back.
+
+    Each version has a folder of its own, and the last complete one is the
+    table, so readers see the old content or the new one, never a mix.
+    """
+    version = f"{path}/{len(complete_folders(spark, path)):09d}-{uuid.uuid4().hex}"
+    rows.write.parquet(version)
+    return read_folders(spark, [version], rows.schema)
+
+
 def read_checkpoint(spark: SparkSession, path: str, schema: StructType = REVIEW_ROWS) -> DataFrame:
     """The checkpoint rows at ``path``; an absent checkpoint holds no rows."""
     return read_folders(spark, complete_folders(spark, path), schema)

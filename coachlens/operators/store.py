@@ -2,19 +2,18 @@
 
 ``load_review_store`` appends clean rows whose review_id the table lacks, so
 a repeated load adds nothing. ``upsert_review_store`` merges by review content
-so a doubled load ends with one row per review. Both write with one Spark
-job each, whose commit makes the whole write visible at once.
+so a doubled load ends with one row per review. Every write goes to a folder
+of its own, which only counts once it is complete, so it shows whole or not at all.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.operators.checkpoint import complete_folders, read_folders
+from coachlens.operators.checkpoint import complete_folders, read_folders, replace_table
 from coachlens.schema import REVIEW_STORE, STORE_COLUMNS
 
 # Column lengths of the loaded table (characters).
@@ -37,35 +36,27 @@ def to_store_types(rows: DataFrame, cut: bool = True) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path``, or an empty table when it does not exist yet."""
-    try:
-        return spark.read.schema(REVIEW_STORE).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], REVIEW_STORE)
-        raise
+    """The rows of every complete batch at ``path``; a table that does not exist yet has none."""
+    return read_folders(spark, complete_folders(spark, path), REVIEW_STORE)
 
 
 def load_review_store(spark: SparkSession, clean: DataFrame, path: str, batch_rows: int | None = None) -> DataFrame:
     """Append the clean rows whose review_id is not in the table yet; return the table.
 
     The table is created by the first append. With ``batch_rows`` the new rows
-    are appended in review_id ranges of that size, one committed write job per
-    range, so a load stopped half-way leaves whole batches and a rerun skips
-    them; without it the whole load is one committed job.
+    are appended in review_id ranges of that size, else all at once. Each batch
+    has a folder of its own, which counts once its write is complete: a load
+    stopped half-way leaves whole batches, and a rerun skips them.
     """
-    existing = read_store(spark, path)
-    fresh = to_store_types(clean).join(existing.select("review_id"), "review_id", "left_anti")
-    if batch_rows is None:
-        fresh.write.mode("append").parquet(path)
-    else:
+    fresh = to_store_types(clean).join(read_store(spark, path).select("review_id"), "review_id", "left_anti")
+    batches = [fresh]
+    if batch_rows is not None:
         low, high = fresh.agg(F.min("review_id"), F.max("review_id")).first()
-        start = low
-        while start is not None and start <= high:
-            batch = fresh.where((F.col("review_id") >= start) & (F.col("review_id") < start + batch_rows))
-            batch.write.mode("append").parquet(path)
-            start += batch_rows
-    return spark.read.schema(REVIEW_STORE).parquet(path)
+        starts = range(low, high + 1, batch_rows) if low is not None else []
+        batches = [fresh.where((F.col("review_id") >= start) & (F.col("review_id") < start + batch_rows)) for start in starts]
+    for batch in batches:
+        batch.write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return read_store(spark, path)
 
 
 def merge_by_content(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -107,13 +98,10 @@ def merge_by_content(target: DataFrame, source: DataFrame) -> DataFrame:
 def upsert_review_store(spark: SparkSession, target: DataFrame, source: DataFrame, path: str) -> DataFrame:
     """Merge ``source`` into the table at ``path``, which begins as ``target``, and return it as read back.
 
-    Each merge writes a new version of the table into a folder of its own. The
-    last complete one is the table, so a merge that was cut off has no effect,
-    and merging the same source again changes no row.
+    A merge that was cut off has no effect, and merging the same source again
+    changes no row.
     """
     versions = complete_folders(spark, path)
     if versions:
         target = read_folders(spark, versions[-1:], REVIEW_STORE)
-    version = f"{path}/{len(versions):09d}-{uuid.uuid4().hex}"
-    merge_by_content(target, source).write.parquet(version)
-    return read_folders(spark, [version], REVIEW_STORE)
+    return replace_table(spark, merge_by_content(target, source), path)

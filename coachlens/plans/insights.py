@@ -75,8 +75,9 @@ def route_mean_operator_price(r: DataFrame, route: str | None = None) -> DataFra
     """Unweighted mean of the listed operators' mean fares on one route."""
     stats = _operator_stats(_route_rows(r, route), "Route", "Bus_Name")
     listed = top_k(stats, ranking_order(), 10, rank=None)
-    route_col = F.lit(route) if route is not None else F.first("Route")
-    return listed.agg(route_col.alias("route"), F.avg("avg_price").alias("mean_operator_price"))
+    # The busiest route is named even if none of its buses is.
+    route_col = F.lit(route) if route is not None else top_routes_by_reviews(r, 1).select("Route").scalar()
+    return listed.agg(F.avg("avg_price").alias("mean_operator_price")).select(route_col.alias("route"), "mean_operator_price")
 
 
 ROUTE_MEAN_OPERATOR_PRICE_SQL = over_repaired(

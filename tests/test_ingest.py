@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from coachlens.operators import capture
 from coachlens.operators.checkpoint import append_new_routes, read_checkpoint, resume_capture_by_route
 from coachlens.operators.clean import CLEAN_ROWS_SQL, CLEANING_FILL_REPORT_SQL, clean_reviews, cleaning_fill_report
-from coachlens.operators.store import MATCH_KEY, load_review_store, merge_by_content
+from coachlens.operators.store import MATCH_KEY, load_review_store, merge_by_content, read_store
 from coachlens.plans import ingest
 from coachlens.schema import REVIEW_STORE, STORE_COLUMNS
 from coachlens.sources.csv import export_reviews_csv, read_reviews_csv
@@ -145,12 +145,19 @@ def test_batched_load_survives_a_stop(spark, odd_dir):
     path = os.path.join(_tmp(), "store")
     # a load that stopped after the first batches: only ids below 1500 arrived
     load_review_store(spark, clean.where(F.col("review_id") < 1500), path, batch_rows=500)
-    assert read_table_count(spark, path) == 1499
+    assert read_store(spark, path).count() == 1499
     full = load_review_store(spark, clean, path, batch_rows=500)
     assert full.count() == n and full.select("review_id").distinct().count() == n
     again = load_review_store(spark, clean, path, batch_rows=500)
     assert again.count() == n
 
 
-def read_table_count(spark, path):
-    return spark.read.schema(REVIEW_STORE).parquet(path).count()
+def test_a_batch_cut_off_while_committing_shows_no_row(spark, odd_dir):
+    clean = clean_reviews(read_table(spark, odd_dir, "review_rows"), read_table(spark, odd_dir, "lexicon")).cache()
+    path = os.path.join(_tmp(), "store")
+    load_review_store(spark, clean.where("review_id <= 100"), path)
+    # Spark marks a write as complete after its last file; this one has files but no mark.
+    clean.where("review_id > 100").repartition(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/cut-off")
+    assert os.listdir(f"{path}/cut-off") and read_store(spark, path).count() == 100
+    full = load_review_store(spark, clean, path)
+    assert full.count() == clean.count() == full.select("review_id").distinct().count()
