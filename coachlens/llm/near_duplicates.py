@@ -11,8 +11,10 @@ Texts that agree on a whole band of components meet in a bucket. In each
 bucket, members are first compared with its best connected ones, which links
 most of a group without trying all its pairs. Where a bucket then still holds
 several classes, texts of different classes are compared too, in blocks of
-bounded size, so no link that could join two classes is lost. Candidates are
-verified on the two bags themselves, and linked texts form classes.
+bounded size, so no link that could join two classes is lost. A block returns
+only the links that join its classes, so what it gives grows with its texts,
+not with their pairs. Candidates are verified on the two bags themselves, and
+linked texts form classes.
 
 Defined cases: equal texts are always one class, a null text counting as empty;
 a text without words is like no other text; equal rows give equal results, one
@@ -41,8 +43,8 @@ COMPONENTS = BANDS * ROWS
 HUBS = 3
 #: Texts on each side of a block of signature comparisons, on average at most.
 BLOCK = 256
-#: Share of equal components from which two texts are compared exactly: 0.8 less about three standard errors.
-LEAST_AGREEMENT = 0.69
+#: Share of equal components from which two texts are compared exactly: 0.8 less five standard errors.
+LEAST_AGREEMENT = 0.62
 
 
 def shingle_bag(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +120,8 @@ def signatures(texts: DataFrame) -> DataFrame:
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """node, band and size of every bucket that holds two texts or more."""
-    members = signed.select("node", F.explode("bands").alias("band"))
+    """node, place (of the band in the signature), band and size of every bucket that holds two texts or more."""
+    members = signed.select("node", F.posexplode("bands").alias("place", "band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     return members.join(sizes, "band")
 
@@ -134,14 +136,34 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
-def pairs_between_classes(shared: DataFrame, signed: DataFrame, classes: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Pairs (a, b) of texts that share a band and agree on enough components, but are in different classes (node, class).
+def marks_of(signatures: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, COMPONENTS)
+
+
+def close_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row text of a block with the column texts of other classes that it must be compared with.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    marks, is_row, place = marks_of(table.column("signature")), table.column("is_row").to_numpy(), table.column("place")[0].as_py()
+    classes = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+    columns = np.flatnonzero(~is_row)
+    for i in np.flatnonzero(is_row):
+        other = columns[classes[columns] != classes[i]]
+        equal = marks[other] == marks[i]
+        first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+        yield int(i), other[(equal.mean(axis=1) >= LEAST_AGREEMENT) & (first == place)]
+
+
+def links_between_classes(shared: DataFrame, signed: DataFrame, texts: DataFrame, classes: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Verified links (a, b) that join the classes (node, class) of texts that share a band.
 
     In each bucket, the texts outside its largest class meet all others. Both
     sides are cut into blocks, so a task holds two blocks at a time however
-    large the bucket is.
+    large the bucket is. Texts are fetched only for blocks where they have a
+    partner that comes close.
     """
-    members = shared.join(classes, "node", "left").select("node", "band", F.coalesce("class", "node").alias("class"))
+    members = shared.join(classes, "node", "left").select("node", "place", "band", F.coalesce("class", "node").alias("class"))
     mixed = (members.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
              .agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("size")).where("size > largest.n")
              .select("band", F.col("largest.class").alias("largest"), F.ceil((F.col("size") - F.col("largest.n")) / block).alias("rows"),
@@ -149,25 +171,35 @@ def pairs_between_classes(shared: DataFrame, signed: DataFrame, classes: DataFra
     placed = members.join(mixed, "band").join(signed.select("node", "signature"), "node")
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    value = ["band", "node", "class", "signature"]
-    rows = placed.where("class != largest").select(*value, F.lit(True).alias("is_row"), own("rows").alias("row"), every("columns").alias("column"))
-    columns = placed.select(*value, F.lit(False).alias("is_row"), every("rows").alias("row"), own("columns").alias("column"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, COMPONENTS)
-        classes_ = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
-        is_row = table.column("is_row").to_numpy()
-        right = np.flatnonzero(~is_row)
-        pairs = [np.empty((0, 2), np.int64)]
-        for i in np.flatnonzero(is_row):
-            other = right[classes_[right] != classes_[i]]
-            close = other[(marks[other] == marks[i]).mean(axis=1) >= LEAST_AGREEMENT]
-            pairs.append(np.column_stack([np.full(len(close), i), close]))
-        found, nodes = np.concatenate(pairs), table.column("node").combine_chunks()
-        return pa.Table.from_arrays([nodes.take(pa.array(found[:, 0])), nodes.take(pa.array(found[:, 1]))], names=["a", "b"])
-
-    close = rows.unionByName(columns).groupBy("band", "row", "column").applyInArrow(compare, "a binary, b binary")
-    return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    value, cell = ["node", "place", "class", "signature"], ["band", "row", "column"]
+    rows = placed.where("class != largest").select("band", *value, F.lit(True).alias("is_row"), own("rows").alias("row"), every("columns").alias("column"))
+    columns = placed.select("band", *value, F.lit(False).alias("is_row"), every("rows").alias("row"), own("columns").alias("column"))
+
+    def with_partners(table: pa.Table) -> pa.Table:
+        keep = np.zeros(table.num_rows, bool)
+        for i, partners in close_pairs(table):
+            keep[partners] = True
+            keep[i] |= len(partners) > 0
+        return table.filter(pa.array(keep))
+
+    def link(table: pa.Table) -> pa.Table:
+        bags = [shingle_bag(text.as_py()) for text in table.column("text")]
+        joined = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False).copy()
+        found = []
+        for i, partners in close_pairs(table):
+            for j in partners:
+                if joined[i] != joined[j] and bag_overlap(bags[i], bags[j]) >= LEAST_SIMILARITY:
+                    joined[joined == joined[j]] = joined[i]
+                    found.append((i, j))
+        a, b = (pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1))
+        nodes = table.column("node").combine_chunks()
+        return pa.Table.from_arrays([nodes.take(a), nodes.take(b)], names=["a", "b"])
+
+    blocks = rows.unionByName(columns)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in blocks.schema)
+    near = checkpointed(blocks.groupBy(*cell).applyInArrow(with_partners, fields))
+    links = near.join(texts.select("node", "text"), "node").groupBy(*cell).applyInArrow(link, "a binary, b binary")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
@@ -177,7 +209,7 @@ def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> Dat
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, COMPONENTS) for i in (2, 3))
+            a, b = marks_of(batch.column(2)), marks_of(batch.column(3))
             close = (a == b).mean(axis=1) >= LEAST_AGREEMENT
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(close)) for i in (0, 1)], names=["a", "b"])
 
@@ -205,8 +237,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = written(signatures(texts), "signatures")
     shared = checkpointed(shared_bands(signed))
     links = checkpointed(verified_links(hub_pairs(shared), signed, texts))
-    between = pairs_between_classes(shared, signed, connected_components(links))
-    links = checkpointed(links.union(verified_links(between, signed, texts)))
+    links = checkpointed(links.union(links_between_classes(shared, signed, texts, connected_components(links))))
     classes = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     ids = (firsts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")).join(degree, "node", "left"))

@@ -167,8 +167,8 @@ def test_drifting_copies_are_classed_like_all_pairs(spark, block, monkeypatch):
             if label[i] != label[j] and near_duplicates.bag_overlap(bags[i], bags[j]) >= 0.8:
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
-    between = near_duplicates.pairs_between_classes
-    monkeypatch.setattr(near_duplicates, "pairs_between_classes", lambda *tables: between(*tables, block))
+    between = near_duplicates.links_between_classes
+    monkeypatch.setattr(near_duplicates, "links_between_classes", lambda *tables: between(*tables, block))
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
     got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
