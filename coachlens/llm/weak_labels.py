@@ -1,22 +1,28 @@
 """A quality classifier without hand-made training sets, from overlapping heuristic labellers.
 
 Each labeller looks at one sign of junk or of abuse and votes bad, good or not
-at all. For junk and abuse apart, expectation-maximisation over the counts of
-all vote patterns estimates how far each labeller can be trusted. Reviewed
-labels, where there are any, hold their documents' posteriors in place. The posterior labels of a
-bounded sample then train a linear scorer on hashed words, word beginnings and
-votes, which judges every document.
+at all. Which words are abusive is learned from reviewed labels: they stand
+clearly more often in toxic documents than in others. For junk and abuse apart,
+expectation-maximisation over the counts of all vote patterns estimates how far
+each labeller can be trusted. Reviewed labels, where there are any, hold their
+documents' posteriors in place. The posterior labels of a bounded sample then
+train a linear scorer on hashed words, word beginnings and votes, which judges
+every document.
 
 Defined cases: a null or empty text casts no votes, has no features and gets
 the scorer's base rate; labels with nulls or repeated doc_ids count once, as
-the worst given; equal rows give equal results, one each; an empty table gives
-an empty result; other columns are not read.
+the worst given; without toxic ones among them nothing tells abuse; equal rows
+give equal results, one each; an empty table gives an empty result; other
+columns are not read.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +31,11 @@ from pyspark.sql.types import ArrayType, ByteType, DoubleType, StructType
 from coachlens.llm.quality_rules import repeats
 from coachlens.llm.texts import WORD, RollingHash, checkpointed, covered, map_texts, read_corpus, word_codes
 
-#: English words of personal abuse, and common words that show a text to be English.
-INSULTS = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
-ENGLISH = frozenset("and for is of that the this was with".split())
+#: Abusive words are learned from at most so many toxic documents, and as many others. They stand in this share of
+#: the toxic ones at least, so many times more often than in others, and beyond chance. The most telling ones are kept.
+LEXICON_DOCUMENTS = 10_000
+LEAST_SHARE, LEAST_RATIO = 0.02, 5
+LEXICON_WORDS = 2_000
 
 #: Documents that the linear scorer is trained on (those with labels first), its size, and how many
 #: standard deviations a feature's share of bad documents must be off.
@@ -39,23 +47,27 @@ JUNK_VOTES, ABUSE_VOTES = 5, 2
 MARKS = ".,;:!?*#$%&|"
 
 
-def look(text: str) -> tuple[list[int], set[str]]:
+def distinct_words(words: set[str]) -> set[str]:
+    return {w.strip(MARKS).lower() for w in words}
+
+
+def look(text: str, abusive: frozenset[str]) -> tuple[list[int], set[str]]:
     """The votes on a text (1 bad, -1 good, 0 none) and its distinct words without marks, in lower case.
 
-    The votes are on symbols, capitals, tables, repetition and sentences; then on insults and several insults.
+    The votes are on symbols, capitals, tables, repetition and sentences; then on abusive words and several of them.
     """
     words = WORD.findall(text)
     n = len(words)
     if not n:
         return [0] * (JUNK_VOTES + ABUSE_VOTES), set()
     distinct = set(words)
-    seen = {w.strip(MARKS).lower() for w in distinct}
+    seen = distinct_words(distinct)
     symbols = sum(map(text.count, "#*$%&|<>")) / n
     capitals = sum(map(str.isupper, distinct)) / len(distinct)
     windows = RollingHash(word_codes(words)).windows(8)
     repeated = covered(repeats(windows)[0], 8, n).mean() if len(windows) else 0.0
     sentences = sum(map(text.count, ".?!")) / n
-    insults, clean = len(seen & INSULTS), -1 if seen & ENGLISH else 0
+    insults, clean = len(seen & abusive), -1 if abusive else 0
 
     def between(x: float, good: float, bad: float) -> int:
         return 1 if x >= bad else -1 if x <= good else 0
@@ -117,9 +129,49 @@ def train_scorer(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 400, rat
     return full
 
 
-def labelled_votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def text_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The columns of ``chosen`` (doc_id and others, of bounded size), with the text of each.
+
+    Rows that share a doc_id give one text, so the sample stays bounded.
+    """
+    chosen = chosen.withColumnRenamed("doc_id", "chosen_id")
+    return (docs.select(docs["doc_id"], docs["text"]).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
+            .groupBy(*chosen.columns).agg(F.min("text").alias("text")))
+
+
+def abusive_words(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
+    """The words that mark toxic documents, from a bounded sample of the reviewed ones."""
+    reviewed = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    some = [reviewed.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(LEXICON_DOCUMENTS) for kind in (0, 1)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                # The empty word counts the documents.
+                found.update((word, toxic) for word in distinct_words(set(WORD.findall(text.as_py() or ""))) | {""})
+            words, toxic = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32()), pa.array(found.values(), pa.int64())],
+                                             names=["word", "toxic", "n"])
+
+    counts = (text_of_each(docs, some[0].union(some[1])).select(F.col("toxic").cast("int"), "text")
+              .mapInArrow(count, "word string, toxic int, n long").groupBy("word")
+              .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum("n").alias("every")))
+    counts = checkpointed(counts)
+    whole = counts.where("word = ''").first()
+    if whole is None or not 0 < whole.bad < whole.every:
+        return frozenset()
+    share = whole.bad / whole.every
+    beyond = (F.col("bad") - share * F.col("every")) / F.sqrt(F.col("every") * share * (1 - share))
+    of_others = F.greatest(F.col("every") - F.col("bad"), F.lit(0.5)) / (whole.every - whole.bad)
+    of_toxic = F.col("bad") / whole.bad
+    telling = counts.where((beyond >= LEAST_DEVIATIONS) & (of_toxic >= F.greatest(F.lit(LEAST_SHARE), LEAST_RATIO * of_others)) & (F.col("word") != ""))
+    return frozenset(r.word for r in telling.orderBy(beyond.desc(), "word").limit(LEXICON_WORDS).collect())
+
+
+def labelled_votes(docs: DataFrame, labels: DataFrame, abusive: frozenset[str]) -> DataFrame:
     """doc_id, votes, junk_label and abuse_label (1 bad, -1 good, 0 unknown) of every document."""
-    cast = map_texts(docs, ["doc_id"], StructType().add("votes", ArrayType(ByteType())), lambda text: look(text)[:1])
+    cast = map_texts(docs, ["doc_id"], StructType().add("votes", ArrayType(ByteType())), lambda text: look(text, abusive)[:1])
     verdict = lambda bad: F.max(F.when(bad, 1).when(~bad, -1)).alias
     known = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(
         verdict(F.col("quality") == 0)("junk_label"), verdict(F.col("toxic") == 1)("abuse_label"))
@@ -127,9 +179,9 @@ def labelled_votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .select("doc_id", "votes", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("junk_label", "abuse_label")]))
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """The scorer's weights. The driver sees vote patterns (at most 3 ** 9 of them) and the bounded sample only."""
-    cast = checkpointed(labelled_votes(docs, labels))
+def fit(docs: DataFrame, labels: DataFrame, abusive: frozenset[str]) -> np.ndarray:
+    """The scorer's weights. The driver sees vote patterns (at most 3 ** 9 of them); one task trains on the bounded sample."""
+    cast = checkpointed(labelled_votes(docs, labels, abusive))
     patterns = cast.groupBy("votes", "junk_label", "abuse_label").count().collect()
     if not patterns:
         return np.zeros(FEATURES + 1)
@@ -144,22 +196,27 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     told = lambda first, count, label: (label != 0) | F.exists(F.slice("votes", first, count), lambda vote: vote != 0)
     judged = told(1, JUNK_VOTES, F.col("junk_label")) & told(JUNK_VOTES + 1, ABUSE_VOTES, F.col("abuse_label"))
     chosen = (cast.where(F.col("doc_id").isNotNull() & judged).orderBy(known.desc(), F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
-              .select(F.col("doc_id").alias("chosen_id"), "votes", "junk_label", "abuse_label").dropDuplicates(["chosen_id"]))
-    # Rows that share a doc_id give one text, so the sample stays bounded.
-    texts = (docs.select(docs["doc_id"], docs["text"]).join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
-             .groupBy("chosen_id", "votes", "junk_label", "abuse_label").agg(F.min("text").alias("text")))
-    sample = map_texts(texts, ["votes", "junk_label", "abuse_label"], StructType().add("features", "binary"),
-                       lambda text: (features(*look(text)).tobytes(),)).collect()
-    bad = np.array([posterior[(*r.votes, r.junk_label, r.abuse_label)] for r in sample])
-    return train_scorer([np.frombuffer(r.features, np.uint32) for r in sample], bad)
+              .dropDuplicates(["doc_id"]))
+    sample = map_texts(text_of_each(docs, chosen), ["chosen_id", "votes", "junk_label", "abuse_label"], StructType().add("features", "binary"),
+                       lambda text: (features(*look(text, abusive)).tobytes(),))
+
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chosen_id")
+        bad = np.array([posterior[(*votes, *known)] for votes, *known in zip(*(table.column(c).to_pylist() for c in ("votes", "junk_label", "abuse_label")))])
+        weights = train_scorer([np.frombuffer(x, np.uint32) for x in table.column("features").to_pylist()], bad)
+        return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
+
+    trained = sample.groupBy().applyInArrow(train, "weights binary").first()
+    return np.frombuffer(trained.weights) if trained else train_scorer([], np.empty(0))
 
 
 def classify(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (doc_id by default), then votes, bad_score (0 to 1) and kept (score under one half)."""
-    weights = docs.sparkSession.sparkContext.broadcast(fit(docs, labels).astype(np.float32))
+    abusive = abusive_words(docs, labels)
+    weights = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, abusive).astype(np.float32))
 
     def judge(text: str) -> tuple:
-        votes, seen = look(text)
+        votes, seen = look(text, abusive)
         score = float(weights.value[features(votes, seen)].sum() + weights.value[-1])
         return votes, 1 / (1 + np.exp(-np.clip(score, -30, 30))), score < 0
     result = StructType().add("votes", ArrayType(ByteType())).add("bad_score", DoubleType()).add("kept", "boolean")

@@ -205,13 +205,15 @@ def test_mix_meets_targets(docs, rows):
 def test_labellers_and_scorer_find_bad_texts(spark):
     rng = random.Random(5)
     vocabulary = "and for is of that the this was with road tree lake hill stone bird cloud river field house".split()
+    # Made-up words stand for insults that no list could know.
+    insults = ["Blorfer", "snargle!", "zwockel", "krumbat"]
 
     def text(i):
         words = [rng.choice(vocabulary) + ("." if j % 9 == 8 else "") for j in range(80)]
         if i % 5 == 0:
             words = [w + "***" for w in words]
         if i % 5 == 1:
-            words[40:42] = ["idiot", "moron"]
+            words[40:42] = rng.sample(insults, 2)
         return " ".join(words)
     texts = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 != 0), int(i % 5 == 1)) for i in range(0, 300)] + [(None, None, None), (3, None, 0)],
@@ -221,10 +223,10 @@ def test_labellers_and_scorer_find_bad_texts(spark):
 
 
 def test_repeated_doc_ids_train_once(spark, monkeypatch):
-    sizes, train = [], weak_labels.train_scorer
-    monkeypatch.setattr(weak_labels, "train_scorer", lambda rows, bad: sizes.append(len(rows)) or train(rows, bad))
+    sizes, text_of_each = [], weak_labels.text_of_each
+    monkeypatch.setattr(weak_labels, "text_of_each", lambda *tables: sizes.append(text_of_each(*tables).count()) or text_of_each(*tables))
     texts = spark.createDataFrame([(max(i, 100), f"this is the text of row {i}.") for i in range(120)], "doc_id long, text string")
-    weak_labels.fit(texts, spark.createDataFrame([(100, 1, 0)], "doc_id long, quality int, toxic int"))
+    weak_labels.fit(texts, spark.createDataFrame([(100 + i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int"), frozenset())
     assert sizes == [20]
 
 
