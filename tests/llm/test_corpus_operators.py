@@ -118,6 +118,21 @@ def test_short_items_listed_side_by_side_are_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k // 10 * 10, k) for k in range(60)}
 
 
+def test_items_anywhere_in_a_text_of_a_million_words(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "ITEM_BLOCK", 2)
+    items = [prose(200 + k, 40) for k in range(5)]
+    filler = (prose(7, 9_999) + " end ") * 100
+    words = filler.split()
+    # One item lies across the border between two parts of the text.
+    places = [0, benchmark_leaks.WORD_BLOCK - 20, 765_432, len(words)]
+    for k, at in enumerate(places):
+        words[at:at] = items[k].split()
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, filler)], "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, k) for k in range(4)}
+    assert all(abs(r.first_word - places[r.item_id]) <= 16 for r in found)
+
+
 def test_language_model_base_counts_and_total_probability(docs, rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = [[*WORD.findall((r[1] or "").translate(lower)), "\n"] for r in rows]
