@@ -3,16 +3,17 @@
 Every context has a restaurant whose customers are the words seen after it.
 All restaurants share one parent, whose customers are their tables, and the
 parent backs off to the even distribution over the vocabulary and one unknown
-word. A context is the class of the word before: ``CLASSES`` hash classes keep
-the number of restaurants, and so what tasks share, the same at every size. How
-customers sit is sampled by Gibbs: in turn, the tables of each word are drawn
-given the parent, and the parent's given them. A word's probability is averaged
-over the samples.
+word. The context is the word before, by ``CLASSES`` hash classes: frequent
+words practically have a class of their own, and what tasks share keeps its
+size. How customers sit is sampled by Gibbs: in turn, the tables of each word
+are drawn given the parent, and the parent's given them. A word's probability
+is averaged over the samples.
 
 The work is dealt out by word, so that all restaurants' counts of a word meet
 in one task. Words that make up ``FREQUENT_SHARE`` or more of the corpus (so at
-most 1 / ``FREQUENT_SHARE`` of them) are scored where the texts are read, which
-keeps every dealt word small.
+most 1 / ``FREQUENT_SHARE`` of them) are dealt by word and context instead,
+which keeps every task's part small. Blocks of texts exchange one packet with
+each part, so the volume grows with the words, not with texts times parts.
 
 Defined cases: a null or empty text is one end token; a null doc_id is learned
 from; equal rows count as separate texts and get equal results, one each; if
@@ -29,47 +30,46 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import read_corpus
+from coachlens.llm.texts import checkpointed, mix64, read_corpus
 
-CLASS_BITS = 12
+CLASS_BITS = 20
 CLASSES = 2**CLASS_BITS
 FREQUENT_SHARE = 1 / 500
-BUCKET_TOKENS = 3_000_000
+#: Tokens in one part of the model, and in one block of texts.
+PART_TOKENS, BLOCK_TOKENS = 2_000_000, 1_500_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 BURN_IN, SAMPLES = 3, 4
 #: Counts up to this one have their tables drawn from the exact distribution.
 EXACT_COUNT = 64
 END = xxhash.xxh64_intdigest(b"\n")
-LOW = np.uint64(CLASSES - 1)
 
-FIELDS = "kind byte, key long, value double"
-CLASS, WORD, TABLES, TYPES, ROOT, CELL = range(6)
 
-
-def tokens_of(text: str) -> np.ndarray:
-    """One integer per token, the end included: 52 bits of the word's hash, then the class of the word before."""
-    words = text.encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    hashes = np.concatenate([np.array([END], np.uint64), hashes, np.array([END], np.uint64)])
-    return (hashes[1:] & ~LOW) | (hashes[:-1] >> np.uint64(64 - CLASS_BITS))
-
-
-def bucket_of(tokens: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets are ranges of word hashes."""
-    return ((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes of all texts, the class of the word before each, and the text's index. Every text ends with one end token."""
+    words = [text.encode().lower().split() for text in texts]
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for own in words for w in (*own, b"\n")), np.uint64, int(sizes.sum()))
+    # The end token of one text stands before the next one, so every first word follows an end.
+    before = np.concatenate([np.full(1, END, np.uint64), hashes[:-1]])
+    return hashes, (before >> np.uint64(64 - CLASS_BITS)).astype(np.int64), np.repeat(np.arange(len(texts)), sizes)
 
 
 @dataclass
 class Totals:
-    """What all tasks share: the size of the vocabulary and of the corpus, and per class its customers and tables."""
+    """What all tasks share: the size of the vocabulary and of the corpus, each class's customers and tables, and the frequent words."""
     types: float
     tokens: float
     customers: np.ndarray
     tables: np.ndarray
     root_tables: float
+    frequent: np.ndarray
+    #: Of the frequent words: how often they stand in the corpus, and their customers in the parent.
+    counts: np.ndarray
+    parents: np.ndarray
 
 
 @cache
@@ -105,29 +105,41 @@ def draw_tables(counts: np.ndarray, weight: np.ndarray, rng: np.random.Generator
 
 
 class Seating:
-    """The restaurants' tables for some of the words: distinct tokens (word and class) with their counts."""
+    """The restaurants' tables for some of the words, given their learned tokens as indices into ``words`` and classes."""
 
-    def __init__(self, cells: np.ndarray, counts: np.ndarray, totals: Totals, share: float | None = None):
+    def __init__(self, words: np.ndarray, word: np.ndarray, classes: np.ndarray, totals: Totals, share: float | None = None):
         """share: the part of the vocabulary that the words are, if the totals' tables are still unknown."""
-        self.cells, self.counts, self.totals = cells, counts, totals
-        self.words, self.word = np.unique(cells >> np.uint64(CLASS_BITS), return_inverse=True)
-        self.of_class = (cells & LOW).astype(np.int64)
-        rng = np.random.default_rng(int(cells[0] & np.uint64(2**32 - 1)) if len(cells) else 0)
-        tables, root_tables = np.ones(len(cells)), np.ones(len(self.words))
-        own, parent = np.zeros(len(cells)), np.zeros(len(self.words))
+        self.words, self.totals = words, totals
+        self.cells, counts = np.unique(word << CLASS_BITS | classes, return_counts=True)
+        self.word, self.of_class = self.cells >> CLASS_BITS, self.cells & CLASSES - 1
+        place = np.minimum(np.searchsorted(totals.frequent, words), max(len(totals.frequent) - 1, 0))
+        self.often = totals.frequent[place] == words if len(totals.frequent) else np.zeros(len(words), bool)
+        self.counts = np.bincount(self.word, counts, len(words))
+        place = place[self.often]
+        rng = np.random.default_rng(int(words[0] & np.uint64(2**32 - 1)) if len(words) else 0)
+        tables, root_tables = np.ones(len(self.cells)), (self.counts > 0).astype(float)
+        own, self.parent = np.zeros(len(self.cells)), np.zeros(len(words))
         for turn in range(BURN_IN + SAMPLES):
             if share:
-                totals.tables = np.bincount(self.of_class, tables, CLASSES) / share
+                totals.tables = np.minimum(np.bincount(self.of_class, tables, CLASSES) / share, totals.customers)
                 totals.root_tables = root_tables.sum() / share
-            customers = np.bincount(self.word, tables, len(self.words))
+            customers = self.parent_customers(tables, place, share)
             chance = (customers - DISCOUNT * root_tables + self.spread()) / (STRENGTH + totals.tables.sum())
             if turn >= BURN_IN:
                 own += (counts - DISCOUNT * tables) / SAMPLES
-                parent += chance / SAMPLES
+                self.parent += chance / SAMPLES
             tables = draw_tables(counts, self.open_weight(self.of_class) * chance[self.word], rng)
-            customers = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
+            customers = np.round(self.parent_customers(tables, place, share)).astype(np.int64)
             root_tables = draw_tables(customers, np.full(len(customers), self.spread()), rng)
-        self.tables, self.root_tables, self.own, self.parent = tables, root_tables, own, parent
+        self.tables, self.root_tables, self.own = tables, root_tables, own
+        if not share:
+            self.counts[self.often] = totals.counts[place]
+
+    def parent_customers(self, tables: np.ndarray, place: np.ndarray, share: float | None) -> np.ndarray:
+        """The tables of each word in all restaurants. Frequent words stand in other parts too."""
+        customers = np.bincount(self.word, tables, len(self.words))
+        customers[self.often] = customers[self.often] / share if share else self.totals.parents[place]
+        return customers
 
     def spread(self) -> float:
         """The parent's weight for any one word, seen or not."""
@@ -136,148 +148,198 @@ class Seating:
     def open_weight(self, classes: np.ndarray) -> np.ndarray:
         return STRENGTH + DISCOUNT * self.totals.tables[classes]
 
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's training count (of its word) and log10 probability."""
-        def find(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = np.minimum(np.searchsorted(table, values), max(len(table) - 1, 0))
-            return at, table[at] == values if len(table) else np.zeros(len(values), bool)
+    def score(self, word: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Each token's log10 probability."""
+        cells = word << CLASS_BITS | classes
+        own = np.zeros(len(cells))
+        if len(self.cells):
+            at = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
+            own = np.where(self.cells[at] == cells, self.own[at], 0.0)
+        chance = own + self.open_weight(classes) * self.parent[word]
+        return np.log10(chance / (STRENGTH + self.totals.customers[classes]))
+
+
+def packed(values: np.ndarray, width: int) -> bytes:
+    """Integers of ``width`` bytes byte plane by byte plane, so that compression finds equal high bytes."""
+    return np.ascontiguousarray(np.asarray(values).astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    planes = np.zeros((len(data) // width, 8), np.uint8)
+    planes[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return planes.view(np.uint64).ravel()
+
+
+#: Class totals travel in slices of this length.
+SLICE = 2**14
+SUMS = "kind string, first long, numbers binary"
 
-        def pick(values: np.ndarray, place: tuple[np.ndarray, np.ndarray], other: float) -> np.ndarray:
-            return np.where(place[1], values[place[0]], other) if len(values) else np.full(len(place[0]), other)
 
-        classes = (tokens & LOW).astype(np.int64)
-        word, cell = find(tokens >> np.uint64(CLASS_BITS), self.words), find(tokens, self.cells)
-        known = np.bincount(self.word, self.counts, len(self.words))
-        unseen = self.spread() / (STRENGTH + self.totals.tables.sum())
-        chance = pick(self.own, cell, 0.0) + self.open_weight(classes) * pick(self.parent, word, unseen)
-        return pick(known, word, 0.0), np.log10(chance / (STRENGTH + self.totals.customers[classes]))
+def sums(**arrays: np.ndarray) -> pa.RecordBatch:
+    """Arrays of whole numbers in slices, as rows of ``SUMS``."""
+    rows = [(kind, i, packed(numbers[i : i + SLICE], 6)) for kind, numbers in arrays.items() for i in range(0, len(numbers), SLICE)]
+    columns = zip(*rows) if rows else [[]] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.binary()))], names=["kind", "first", "numbers"])
 
 
-def summed(rows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Sums of (kind, key, value) rows on the driver: at most ``CLASSES`` keys for each class table and frequent word."""
-    table = rows.groupBy("kind", "key").agg(F.sum("value").alias("value")).toArrow()
-    kind, key, value = (table.column(i).to_numpy() for i in range(3))
-    return {k: (key[kind == k], value[kind == k]) for k in range(6)}
+def summed(rows: DataFrame) -> DataFrame:
+    """The slices added up, with their first number as ``n``."""
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(unpacked(x, 6) for x in table.column("numbers").to_pylist())
+        return pa.table([*table.slice(0, 1).columns[:2], pa.array([packed(total, 6)], pa.binary()), pa.array(total[:1].astype(np.int64))],
+                        names=["kind", "first", "numbers", "n"])
 
+    return checkpointed(rows.groupBy("kind", "first").applyInArrow(add, SUMS + ", n long"))
 
-def facts(*parts: tuple[int, np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    """(kind, keys, values) as rows of ``FIELDS``."""
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([np.full(len(keys), kind, np.int8) for kind, keys, _ in parts])),
-        pa.array(np.concatenate([np.asarray(keys).astype(np.uint64).view(np.int64) for _, keys, _ in parts])),
-        pa.array(np.concatenate([np.asarray(values, float) for _, _, values in parts]))], names=["kind", "key", "value"])
+
+def arrays_of(found: DataFrame) -> dict[str, np.ndarray]:
+    """The summed arrays on the driver. Their lengths are the same for every corpus."""
+    slices: dict[str, list[np.ndarray]] = {}
+    for row in found.orderBy("kind", "first").collect():
+        slices.setdefault(row.kind, []).append(unpacked(row.numbers, 6).astype(float))
+    return {kind: np.concatenate(parts) for kind, parts in slices.items()}
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The rows of the batches in blocks that end with the text that reaches ``BLOCK_TOKENS`` words, and their texts (the last column)."""
+    for batch in batches:
+        first, texts, size = 0, [], 0
+        for i, text in enumerate(batch.column(batch.num_columns - 1)):
+            texts.append(text.as_py() or "")
+            size += texts[-1].count(" ") + 1
+            if size >= BLOCK_TOKENS or i + 1 == batch.num_rows:
+                yield batch.slice(first, len(texts)), texts
+                first, texts, size = i + 1, [], 0
 
 
 def count_corpus(learned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The customers of each class, and the frequent words, in order."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                tokens = np.concatenate([tokens_of(t.as_py() or "") for t in batch.column(0)])
-                words, counts = np.unique(tokens >> np.uint64(CLASS_BITS), return_counts=True)
-                often = counts >= len(tokens) * FREQUENT_SHARE / 2
-                yield facts((CLASS, np.arange(CLASSES), np.bincount((tokens & LOW).astype(np.int64), minlength=CLASSES)),
-                            (WORD, words[often], counts[often]))
-
-    found = summed(learned.select("text").mapInArrow(count, FIELDS))
-    customers = np.zeros(CLASSES)
-    customers[found[CLASS][0]] = found[CLASS][1]
-    words, counts = found[WORD]
-    return customers, np.sort(words[counts >= customers.sum() * FREQUENT_SHARE].astype(np.uint64))
-
-
-def seat_corpus(learned: DataFrame, customers: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[Totals, Seating]:
-    """The totals over all words, and the seating of the frequent ones."""
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                tokens, counts = np.unique(np.concatenate([tokens_of(t.as_py() or "") for t in batch.column(0)]), return_counts=True)
-                edges = np.searchsorted(bucket_of(tokens, buckets), np.arange(buckets + 1))
-                parts = [slice(a, b) for a, b in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(buckets), pa.int32()), pa.array([packed(tokens[p]) for p in parts]),
-                     pa.array([counts[p].astype(np.uint32).tobytes() for p in parts])], names=["bucket", "cells", "counts"])
-
-    def seat(table: pa.Table) -> pa.Table:
-        cells = np.concatenate([unpacked(x) for x in table.column("cells").to_pylist()])
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
-        cells, at = np.unique(cells, return_inverse=True)
-        counts = np.bincount(at, counts, len(cells)).astype(np.int64)
-        types = len(np.unique(cells >> np.uint64(CLASS_BITS)))
-        totals = Totals(types * buckets, customers.sum(), customers, np.zeros(CLASSES), 0.0)
-        seating = Seating(cells, counts, totals, share=1 / buckets)
-        often = np.isin(cells >> np.uint64(CLASS_BITS), frequent)
-        return pa.Table.from_batches([facts(
-            (TABLES, np.arange(CLASSES), np.bincount(seating.of_class, seating.tables, CLASSES)),
-            (TYPES, np.zeros(1), np.array([types])), (ROOT, np.zeros(1), np.array([seating.root_tables.sum()])),
-            (CELL, cells[often], counts[often]))])
-
-    blocks = learned.select("text").mapInArrow(cells, "bucket int, cells binary, counts binary")
-    found = summed(blocks.groupBy("bucket").applyInArrow(seat, FIELDS))
-    tables = np.zeros(CLASSES)
-    tables[found[TABLES][0]] = found[TABLES][1]
-    totals = Totals(found[TYPES][1].sum(), customers.sum(), customers, tables, found[ROOT][1].sum())
-    order = np.argsort(found[CELL][0].view(np.uint64))
-    return totals, Seating(found[CELL][0].view(np.uint64)[order], found[CELL][1][order].astype(np.int64), totals)
-
-
-def packed(values: np.ndarray) -> bytes:
-    """Sorted 64-bit integers byte plane by byte plane, so that compression finds their equal high bytes."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
-BLOCK = ["tokens", "owner", "keys", "held", "own_keys", "own"]
-SUMS = ["rows", "n_tokens", "n_known", "base_score", "score"]
-
-
-def partial_scores(docs: DataFrame, totals: Totals, frequent: Seating, buckets: int) -> DataFrame:
-    """Sums per text_key in several rows: of frequent words from the task that reads a text, of the others from their buckets."""
-    shared = docs.sparkSession.sparkContext.broadcast((totals, frequent))
-
-    def sums(owner: np.ndarray, n: int, counts: np.ndarray, scores: np.ndarray, rows: int) -> np.ndarray:
-        base = np.log10((counts + 1) / (shared.value[0].tokens + shared.value[0].types + 1))
-        return np.stack([np.full(n, float(rows)), np.bincount(owner, minlength=n), np.bincount(owner, counts > 0, n),
-                         np.bincount(owner, base, n), np.bincount(owner, scores, n)])
+        customers = np.zeros(CLASSES, np.int64)
+        for _, texts in text_blocks(batches):
+            words, classes, _ = tokens_of(texts)
+            customers += np.bincount(classes, minlength=CLASSES)
+            distinct, counts = np.unique(words, return_counts=True)
+            often = counts >= len(words) * FREQUENT_SHARE / 2
+            yield pa.RecordBatch.from_arrays([pa.array(["word"] * int(often.sum()), pa.string()), pa.array(distinct[often].view(np.int64)),
+                                              pa.array([packed([n], 6) for n in counts[often]], pa.binary())], names=["kind", "first", "numbers"])
+        yield sums(customers=customers)
+
+    found = summed(learned.select("text").mapInArrow(count, SUMS))
+    customers = arrays_of(found.where("kind = 'customers'")).get("customers", np.zeros(CLASSES))
+    least = max(1.0, float(customers.sum()) * FREQUENT_SHARE)
+    words = found.where((F.col("kind") == "word") & (F.col("n") >= least)).select("first").collect()
+    return customers, np.sort(np.array([r[0] for r in words], np.int64).view(np.uint64))
+
 
+PACKET = "part int, block long, learned int, words binary, sizes binary, classes binary, owners binary, texts binary"
+
+
+def dealt(docs: DataFrame, frequent: np.ndarray, parts: int, owned: bool) -> DataFrame:
+    """One packet for each block of texts and part of the model that it has words in.
+
+    docs: doc_id, held_out and text. A packet has its distinct words, how often
+    each stands there, and every occurrence's class. If ``owned``, it also says
+    which text each occurrence is from, and one packet of each block describes
+    the texts. Texts to learn from come first; ``learned`` is their number.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            each = [tokens_of(t.as_py() or "") for t in batch.column(2)]
-            tokens, owner = np.concatenate(each), np.repeat(np.arange(n), [len(x) for x in each])
-            keys, held = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            often = np.isin(tokens >> np.uint64(CLASS_BITS), shared.value[1].words)
-            own = sums(owner[often], n, *shared.value[1].score(tokens[often]), rows=1)
-            order = np.argsort(tokens[~often])
-            tokens, owner = tokens[~often][order], owner[~often][order]
-            edges = np.searchsorted(bucket_of(tokens, buckets), np.arange(buckets + 1))
+        task = TaskContext.get().partitionId()
+        for number, (block, texts) in enumerate(text_blocks(batches)):
+            held = block.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            turn = np.argsort(held, kind="stable")
+            words, classes, owners = tokens_of([texts[i] for i in turn])
+            distinct, word = np.unique(words, return_inverse=True)
+            often = np.isin(distinct, frequent)[word]
+            words[often] = mix64(words[often] ^ classes[often].astype(np.uint64))
+            part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part * len(distinct) + word)
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            about = pa.RecordBatch.from_arrays([block.column(0).take(pa.array(turn)), pa.array(held[turn]), pa.array(np.bincount(owners))],
+                                               names=["doc_id", "held_out", "n_tokens"])
             rows = []
-            for low, high in zip(edges, edges[1:]):
-                here, at = np.unique(owner[low:high], return_inverse=True)
-                rows.append([packed(tokens[low:high]), at.astype(np.uint32).tobytes(), keys[here].tobytes(), held[here].tobytes(), b"", b""])
-            rows[int(keys[0]) % buckets][4:] = [keys.tobytes(), own.tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *[pa.array(c, pa.binary()) for c in zip(*rows)]],
-                                             names=["bucket", *BLOCK])
-
-    def score(table: pa.Table) -> pa.Table:
-        blocks = dict(zip(BLOCK, (table.column(c).to_pylist() for c in BLOCK)))
-        starts = np.cumsum([0, *(len(k) // 8 for k in blocks["keys"])])
-        tokens = np.concatenate([unpacked(x) for x in blocks["tokens"]])
-        owner = np.concatenate([np.frombuffer(x, np.uint32) + start for x, start in zip(blocks["owner"], starts)])
-        held = np.frombuffer(b"".join(blocks["held"]), bool)
-        cells, counts = np.unique(tokens[~held[owner]], return_counts=True)
-        found = [sums(owner, starts[-1], *Seating(cells, counts, shared.value[0]).score(tokens), rows=0)]
-        found += [np.frombuffer(x).reshape(len(SUMS), -1) for x in blocks["own"] if x]
-        keys = np.frombuffer(b"".join(blocks["keys"] + blocks["own_keys"]), np.int64)
-        return pa.Table.from_arrays([pa.array(keys), *map(pa.array, np.concatenate(found, axis=1))], names=["text_key", *SUMS])
-
-    dealt = docs.select("text_key", "held_out", "text").mapInArrow(deal, "bucket int, " + ", ".join(f"{c} binary" for c in BLOCK))
-    return dealt.groupBy("bucket").applyInArrow(score, "text_key long, " + ", ".join(f"{c} double" for c in SUMS))
+            for p in np.flatnonzero(np.diff(edges)).tolist():
+                own = order[edges[p] : edges[p + 1]]
+                first = np.flatnonzero(np.append(True, word[own][1:] != word[own][:-1]))
+                rows.append((p, task << 32 | number, int((~held).sum()), packed(distinct[word[own[first]]], 8), packed(np.diff(np.append(first, len(own))), 4),
+                             packed(classes[own], 3), packed(owners[own], 3) if owned else None, written_batch(about) if owned and not rows else None))
+            types = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[f.split()[0] for f in PACKET.split(", ")])
+
+    return docs.select("doc_id", "held_out", "text").mapInArrow(deal, PACKET)
+
+
+def written_batch(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def received(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of packets, and each occurrence's index among them and class."""
+    column = lambda name, width: np.concatenate([unpacked(x, width) for x in packets.column(name).to_pylist()])
+    words, word = np.unique(column("words", 8), return_inverse=True)
+    return words, np.repeat(word, column("sizes", 4).astype(np.int64)), column("classes", 3).astype(np.int64)
+
+
+def seat_corpus(learned: DataFrame, customers: np.ndarray, frequent: np.ndarray, parts: int) -> Totals:
+    """The totals over all words, from a first seating of each part by itself."""
+    def seat(packets: pa.Table) -> pa.Table:
+        words, word, classes = received(packets)
+        totals = Totals(len(words) * parts, customers.sum(), customers, np.zeros(CLASSES), 0.0, frequent, np.zeros(0), np.zeros(0))
+        seating = Seating(words, word, classes, totals, share=1 / parts)
+        place = np.searchsorted(frequent, words[seating.often])
+        of_frequent = lambda values: np.bincount(place, values[seating.often], len(frequent)).astype(np.int64)
+        return pa.Table.from_batches([sums(
+            tables=np.bincount(seating.of_class, seating.tables, CLASSES).astype(np.int64), types=np.array([(~seating.often).sum()]),
+            roots=np.array([seating.root_tables[~seating.often].sum()], np.int64), counts=of_frequent(seating.counts),
+            parents=of_frequent(np.bincount(seating.word, seating.tables, len(words))))])
+
+    found = arrays_of(summed(dealt(learned, frequent, parts, owned=False).groupBy("part").applyInArrow(seat, SUMS)))
+    of = lambda kind, size: found.get(kind, np.zeros(size))
+    totals = Totals(of("types", 1)[0] + len(frequent), customers.sum(), customers, of("tables", CLASSES), of("roots", 1)[0], frequent,
+                    of("counts", len(frequent)), of("parents", len(frequent)))
+    spread = (STRENGTH + DISCOUNT * totals.root_tables) / (totals.types + 1)
+    totals.root_tables += draw_tables(totals.parents.astype(np.int64), np.full(len(frequent), spread), np.random.default_rng(0)).sum()
+    return totals
+
+
+SCORES = ["known", "base", "score"]
+
+
+def block_scores(docs: DataFrame, totals: Totals, parts: int) -> DataFrame:
+    """doc_id, held_out, n_tokens, n_known, base_score and score of every row of ``docs``: its block's packets, scored and added up."""
+    shared = docs.sparkSession.sparkContext.broadcast(totals)
+
+    def score(packets: pa.Table) -> pa.Table:
+        words, word, classes = received(packets)
+        owners = [unpacked(x, 3).astype(np.int64) for x in packets.column("owners").to_pylist()]
+        learned = np.concatenate([own < n for own, n in zip(owners, packets.column("learned").to_pylist())])
+        seating = Seating(words, word[learned], classes[learned], shared.value)
+        counts = seating.counts[word]
+        values = [counts > 0, np.log10((counts + 1) / (shared.value.tokens + shared.value.types + 1)), seating.score(word, classes)]
+        rows, start = [], 0
+        for own in owners:
+            texts, at = np.unique(own, return_inverse=True)
+            rows.append((packed(texts, 3), *(np.bincount(at, v[start : start + len(own)], len(texts)).tobytes() for v in values)))
+            start += len(own)
+        return pa.table([packets.column("block"), *(pa.array(c, pa.binary()) for c in zip(*rows)), packets.column("texts")],
+                        names=["block", "owners", *SCORES, "texts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        table = table.sort_by("owners")
+        texts = pa.ipc.open_stream(next(x for x in table.column("texts").to_pylist() if x)).read_all()
+        owners = np.concatenate([unpacked(x, 3) for x in table.column("owners").to_pylist()]).astype(np.int64)
+        known, base, score = (np.bincount(owners, np.frombuffer(b"".join(table.column(c).to_pylist())), len(texts)) for c in SCORES)
+        return pa.table([*texts.columns, pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
+                        names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = dealt(docs, totals.frequent, parts, owned=True).groupBy("part").applyInArrow(
+        score, "block long, owners binary, " + ", ".join(f"{c} binary" for c in SCORES) + ", texts binary")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return scored.groupBy("block").applyInArrow(
+        add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -287,18 +349,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     seen), train_tokens, base_score (even add-one word counts), score (the
     model's log10 probability of the text) and perplexity.
     """
-    keyed = docs.select(docs["doc_id"], F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                        F.xxhash64(docs["doc_id"], docs["text"]).alias("text_key"), docs["text"].alias("text"))
-    learned = keyed.where(~F.col("held_out"))
+    docs = docs.select(docs["doc_id"], F.coalesce(held_out, F.lit(False)).alias("held_out"), docs["text"].alias("text"))
+    learned = docs.where(~F.col("held_out"))
     customers, frequent = count_corpus(learned)
-    buckets = max(8, int(customers.sum() // BUCKET_TOKENS))
-    totals, seating = seat_corpus(learned, customers, frequent, buckets)
-    scores = partial_scores(keyed, totals, seating, buckets).groupBy("text_key").agg(*[F.sum(c).alias(c) for c in SUMS])
-    count = lambda c: F.round(F.col(c) / F.col("rows")).cast("long").alias(c)
-    score = F.col("score") / F.col("rows")
-    return (keyed.select("doc_id", "held_out", "text_key").join(scores, "text_key")
-            .select("doc_id", "held_out", count("n_tokens"), count("n_known"), F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
-                    (F.col("base_score") / F.col("rows")).alias("base_score"), score.alias("score"),
+    parts = max(8, int(customers.sum() // PART_TOKENS))
+    totals = seat_corpus(learned, customers, frequent, parts)
+    return (block_scores(docs, totals, parts)
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals.tokens)).cast("long").alias("train_tokens"), "base_score", "score",
                     F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
 
 

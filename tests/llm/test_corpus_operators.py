@@ -144,14 +144,22 @@ def test_language_model_base_counts_and_total_probability(docs, rows):
     assert got == collections.Counter(
         (r[0], h, len(ws), sum(w in counts for w in ws), total, round(sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in ws), 6))
         for r, ws, h in zip(rows, words, held))
-    cells = np.unique(np.concatenate([language_model.tokens_of(r[1] or "") for r in rows]), return_counts=True)
-    customers = np.bincount((cells[0] & language_model.LOW).astype(int), cells[1], language_model.CLASSES)
-    n_words = len(np.unique(cells[0] >> np.uint64(12)))
-    seating = language_model.Seating(cells[0], cells[1], language_model.Totals(n_words, customers.sum(), customers, np.zeros(4096), 0.0), share=1)
-    every = (seating.words << np.uint64(12)) | np.uint64(int(np.argmax(customers)))
-    unknown = every[:1] ^ np.uint64(1 << 40)
-    chance = (10 ** seating.score(np.concatenate([every, unknown]))[1]).sum()
-    assert 0.9 < chance < 1.1
+
+
+@pytest.mark.parametrize("frequent", [0, 3])
+def test_probabilities_after_a_word_add_up_to_one(rows, frequent):
+    hashes, classes, _ = language_model.tokens_of([r[1] or "" for r in rows])
+    words, word, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    customers = np.bincount(classes, minlength=language_model.CLASSES).astype(float)
+    often = np.sort(np.argsort(-counts)[:frequent])
+    totals = language_model.Totals(len(words), len(hashes), customers, 0 * customers, 0.0, words[often], counts[often], np.zeros(frequent))
+    first = language_model.Seating(words, word, classes, totals, share=1)
+    totals.parents = np.bincount(first.word, first.tables, len(words))[often]
+    # One more word stands for all unknown ones.
+    seating = language_model.Seating(np.append(words, np.uint64(2**64 - 1)), word, classes, totals)
+    for context in np.argsort(-customers)[:5]:
+        chance = (10 ** seating.score(np.arange(len(words) + 1), np.full(len(words) + 1, context))).sum()
+        assert 0.95 < chance < 1.05
 
 
 def test_near_duplicates_share_a_class(docs, rows):
