@@ -4,7 +4,9 @@ Any two neighbouring lines are a chunk, so a repeated block of two or more
 lines is found whole, whatever stands around it. A chunk stays at its first
 place (smallest doc_id, then earliest in the text) and goes everywhere else,
 once its bytes have been compared with those at the first place. Blank lines
-don't count as lines of a chunk; those between its two lines belong to it.
+don't count as lines of a chunk; those between its two lines belong to it. What
+would go stays if it has fewer than ``LEAST_WORDS`` words from end to end, so
+short headings and list marks that happen to follow each other are left alone.
 
 Defined cases: a null text has no lines; rows equal in doc_id and text are one
 document and get equal results, one each; a null doc_id comes first; an empty
@@ -21,7 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import read_corpus, release_finished, written
+from coachlens.llm.texts import WORD, read_corpus, release_finished, written
+
+LEAST_WORDS = 8
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -107,6 +111,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                 gone = np.zeros(len(lines) + 1, bool)
                 for place in places or []:
                     gone[place["first_line"] : place["last_line"] + 1] = True
+                edges = np.flatnonzero(np.diff(np.append(False, gone).astype(np.int8)))
+                for first, end in zip(edges[::2], edges[1::2]):
+                    gone[first:end] = sum(len(WORD.findall(line)) for line in lines[first:end]) >= LEAST_WORDS
                 blocks = int((gone[:-1] & ~gone[1:]).sum())
                 n_bytes = sum(len(line.encode()) + 1 for line, g in zip(lines, gone) if g) - blocks
                 kept = "\n".join(line for line, g in zip(lines, gone) if not g) if places else text

@@ -59,6 +59,35 @@ def test_repetition_counts(docs, rows):
     assert got == collections.Counter((r[0], *brute(r[1])) for r in rows)
 
 
+def test_repetition_verdict_and_shares(docs, rows):
+    limits = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+
+    def brute(text):
+        text = text or ""
+        words, lines = WORD.findall(text), text.split("\n")
+        n, shares = len(words), {}
+        for size in limits:
+            seen, later = set(), set()
+            for i in range(n - size + 1):
+                window = tuple(words[i : i + size])
+                later |= set(range(i, i + size)) if window in seen else set()
+                seen.add(window)
+            shares[size] = sum(len(words[i]) for i in later) / max(1, sum(map(len, words)))
+        repeated = sum(len(x) for i, x in enumerate(lines) if WORD.search(x) and x in lines[:i]) / max(1, len(text))
+        windows = collections.Counter(tuple(words[i : i + 8]) for i in range(n - 7))
+        inside = {j for i in range(n - 7) if windows[tuple(words[i : i + 8])] > 1 for j in range(i, i + 8)}
+        kept = (n >= 20 and 100 * len(inside) <= 30 * n and all(shares[s] <= limits[s] for s in limits) and repeated <= 0.2
+                and len(re.findall(r"[#*$%&|<>]", text)) <= 0.1 * n)
+        return kept, round(max(shares.values()), 9), round(repeated, 9)
+    # Made-up texts near the limits: some repeated phrases, repeated lines, and symbols.
+    more = [(200 + k, prose(60 + k, 100) + (" " + prose(90, 7 + k)) * 2) for k in range(8)]
+    more += [(300 + k, "\n".join([prose(70 + k, 60), *["the same line again"] * k])) for k in range(1, 7)] + [(400, prose(80, 50) + " #" * 6), (401, prose(80, 50) + " #" * 5)]
+    every = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame(more, "doc_id long, text string"))
+    result = quality_rules.repetition_rules(every)
+    got = by_text(docs, result.select("doc_id", "kept", F.round("ngram_share", 9).alias("a"), F.round("line_share", 9).alias("b")), "kept", "a", "b")
+    assert got == collections.Counter((r[0], *brute(r[1])) for r in [*rows, *more]) and {r[1] for r in got if r[0] and r[0] >= 200} == {True, False}
+
+
 def test_shards_fit_and_hold_every_row(docs, rows):
     got = sharding.assign_shards(docs, limit=8_000).collect()
     assert collections.Counter(r.doc_id for r in got) == collections.Counter(r[0] for r in rows)
@@ -288,7 +317,7 @@ def test_repeated_lines_go_once(spark):
 def test_short_repeated_blocks_go_whole(spark):
     blocks = {n: [f"block {n} line {i}" for i in range(n)] for n in range(2, 7)}
     texts = [(10 * n + k, "\n".join([f"first {n} {k}", *block, f"last {n} {k}"])) for n, block in blocks.items() for k in range(3)]
-    texts += [(100, "one line\n\n\nmore"), (101, "one line\n\n\nother")]
+    texts += [(100, "one line\n\n\nmore"), (101, "one line\n\n\nother"), (102, "see also\nnext page\nabc"), (103, "see also\nnext page\nxyz")]
     got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     for i, text in texts:
         n, k = divmod(i, 10)
