@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coachlens.llm import (benchmark_leaks, language_model, license_scan, line_chunks, mixing, near_duplicates, quality_rules,
+from coachlens.llm import (benchmark_leaks, components, language_model, license_scan, line_chunks, mixing, near_duplicates, quality_rules,
                            repeated_spans, sharding, weak_labels)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -226,6 +226,18 @@ def test_drifting_copies_are_classed_like_all_pairs(spark, block, monkeypatch):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    rng = random.Random(8)
+    links = [(i, i + 1) for i in range(0, 90)] + [(100, 100 + i) for i in range(1, 60)] + [(200 + i, 200 + (i + 1) % 40) for i in range(40)]
+    links += [(rng.randrange(300, 500), rng.randrange(300, 500)) for _ in range(120)] + [(7, 7), (600, 600), (3, 2)]
+    label = {x: x for link in links for x in link}
+    for _ in label:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(label) and {r.node: r["class"] for r in got} == label
+
+
 def test_signature_agreement_is_the_weighted_similarity():
     rng = np.random.default_rng(3)
     items = np.unique(rng.integers(0, 2**63, 400).astype(np.uint64))
