@@ -4,6 +4,11 @@ Rejected documents go first, then near duplicates and documents that hold
 benchmark items. What is left is mixed by source weights and dealt to shards.
 Each stage reads the table that the one before has written, so a lost executor
 or a restart costs one stage at most.
+
+Defined cases: a null text counts as empty; equal texts are near duplicates, of
+which one stays, so repeated rows end as one document; documents without words
+give nothing to the mix; columns beside doc_id, text and source pass through; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
