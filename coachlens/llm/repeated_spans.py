@@ -12,7 +12,7 @@ have to be merged in every order, so equal strings are first brought together:
 3. These are dealt by anchor to shards of bounded size. Each shard gets a suffix
    array by Larsson-Sadakane refinement and common prefixes by Kasai's scan.
 4. If an anchor has more pieces than a shard holds, its shards are merged: each
-   gives its sorted strings' hashes, and binary search finds those of others.
+   gives its strings' hashes, and binary search finds those of others.
 
 Defined cases: a null text is empty; texts under ``LENGTH`` bytes stay whole;
 equal rows repeat each other; a null doc_id is a value like any other; an empty
@@ -29,19 +29,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import RollingHash, checkpointed, covered, read_corpus, release_finished
+from coachlens.llm.texts import RollingHash, covered, read_corpus, release_finished, written
 
 LENGTH = 200
 ANCHOR = 50
 #: Pieces in one suffix array: about 280 bytes each.
 SHARD_PIECES = 12_000
 PLACE = np.uint64(2**20 - 1)
+#: Starts of a text that are handled at once, which bounds the memory of very long texts.
+BLOCK = 2**20 - LENGTH
 
 
-def pieces_of(data: bytes) -> tuple[np.ndarray, ...]:
-    """anchor, piece (a hash of its bytes), first and last start of the strings of each piece of a text."""
+def pieces_of(data: bytes, block: int = BLOCK) -> tuple[np.ndarray, ...]:
+    """anchor, piece (a hash of its bytes), first and last start of the strings of each piece of a text.
+
+    Blocks of starts overlap in their bytes, so each string lies in one block
+    whole. A piece ends where its block ends, and its anchor goes on in the next.
+    """
     if len(data) < LENGTH:
         return tuple(np.empty(0, np.int64) for _ in range(4))
+    found = []
+    for start in range(0, len(data) - LENGTH + 1, block):
+        anchor, piece, first, last = block_pieces(data[start : start + block + LENGTH - 1])
+        found.append((anchor, piece, first + start, last + start))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def block_pieces(data: bytes) -> tuple[np.ndarray, ...]:
     rolling = RollingHash(np.frombuffer(data, np.uint8))
     hashes = rolling.windows(ANCHOR)
     # The place breaks ties, so that the leftmost of equal hashes is the anchor.
@@ -158,23 +172,24 @@ def shard_repeats(pieces: DataFrame) -> DataFrame:
         strings = dict(hashes)
         return pa.Table.from_arrays(
             [pa.array(anchors), pa.array(names), pa.array(starts, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))),
-             table.column("shard"), pa.array([strings.get(i) for i in range(len(names))], pa.binary())],
-            names=["anchor", "piece", "starts", "shard", "strings"])
+             table.column("shards"), table.column("shard"), pa.array([strings.get(i) for i in range(len(names))], pa.binary())],
+            names=["anchor", "piece", "starts", "shards", "shard", "strings"])
 
-    return pieces.groupBy("shard").applyInArrow(search, STARTS + ", shard long, strings binary")
+    return pieces.groupBy("shard").applyInArrow(search, STARTS + ", shards long, shard long, strings binary")
 
 
-def merged_repeats(found: DataFrame, parts: int = 64) -> DataFrame:
+def merged_repeats(found: DataFrame) -> DataFrame:
     """STARTS of strings that stand in several shards of one anchor.
 
-    The strings' hashes are dealt by value to ``parts`` ranges for each anchor.
-    There, each shard's strings are looked up among all by binary search.
+    The strings' hashes are dealt by value to as many ranges as the anchor has
+    shards, so a range holds about as many strings as a shard. There, each
+    shard's strings are looked up among all by binary search.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, piece, shard, strings in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, piece, shards, shard, strings in zip(*(c.to_pylist() for c in batch.columns)):
                 hashes = np.frombuffer(strings, np.uint64)
-                part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                part = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
                 own = np.unique(part)
                 at = [np.flatnonzero(part == p) for p in own]
                 yield pa.RecordBatch.from_arrays(
@@ -194,7 +209,7 @@ def merged_repeats(found: DataFrame, parts: int = 64) -> DataFrame:
                                      pa.array(starts, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())])))],
                                     names=["anchor", "piece", "starts"])
 
-    dealt = (found.where("strings is not null").select("anchor", "piece", "shard", "strings")
+    dealt = (found.where("strings is not null").select("anchor", "piece", "shards", "shard", "strings")
              .mapInArrow(deal, "anchor long, piece long, shard long, part long, hashes binary, offsets binary"))
     return dealt.groupBy("anchor", "part").applyInArrow(merge, STARTS)
 
@@ -230,18 +245,20 @@ def repeated_spans(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> DataFra
 
     pieces = texts.mapInArrow(split, "text_key long, anchor long, piece long, first int, last int")
     common = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = checkpointed(pieces.join(common, "anchor"))
+    # Spark splits the pieces of a frequent anchor among tasks if both sides of the join come from tables.
+    common = written(common, "common-anchors").hint("merge")
+    shared = written(pieces.join(common, "anchor"), "shared-pieces")
     release_finished(docs.sparkSession)
 
     kinds = shared.groupBy("anchor", "piece").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "first", "last")).alias("place"))
-    kinds = checkpointed(kinds)
+    kinds = written(kinds, "kinds-of-pieces")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("n_pieces")).where("n_pieces > 1")
     total = mixed.agg(F.sum("n_pieces")).first()[0] or 0
     shards = F.ceil(F.col("n_pieces") / shard_pieces)
     shard = F.when(shards > 1, F.xxhash64("anchor", F.pmod("piece", shards))).otherwise(
         F.pmod(F.xxhash64("anchor"), F.lit(2 * total // shard_pieces + 1)))
     places = kinds.join(mixed, "anchor").select("place.*", "anchor", "piece", shards.alias("shards"), shard.alias("shard"))
-    found = checkpointed(shard_repeats(cut_pieces(texts, places)))
+    found = written(shard_repeats(cut_pieces(texts, places)), "repeated-starts")
     release_finished(docs.sparkSession)
 
     twins = kinds.where("n > 1").select("anchor", "piece", F.array(F.struct(

@@ -123,6 +123,18 @@ def test_repeated_strings_go(docs, rows, shard_pieces, monkeypatch):
     assert got == collections.Counter((r[0], *brute(t)) for r, t in zip(rows, texts))
 
 
+def test_long_texts_are_cut_into_pieces_block_by_block():
+    data = np.random.default_rng(5).integers(97, 100, 5_000, np.uint8).tobytes()
+
+    def anchors(block):
+        anchor, _, first, last = repeated_spans.pieces_of(data, block)
+        assert first[0] == 0 and (first[1:] == last[:-1] + 1).all()
+        return np.repeat(anchor, last - first + 1).tolist()
+    whole = anchors(10_000)
+    assert len(whole) == len(data) - 199
+    assert all(anchors(block) == whole for block in (1, 299, 4_801))
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(1)
     data = rng.integers(97, 99, 3_000).astype(np.uint8)
