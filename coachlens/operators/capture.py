@@ -159,17 +159,18 @@ def review_date_text(date_text) -> Column:
 
 
 def build_review_rows(bus_cards: DataFrame, rating_labels: DataFrame, review_cards: DataFrame,
-                      per_route: int = 100) -> DataFrame:
+                      per_route: int | None = 100) -> DataFrame:
     """Scraper review rows from the captures, with bus_id, card_pos and the card's captured_at.
 
     Per stripped route only the first ``per_route`` buses by page position are
-    kept (ties by bus_id). The row_number filter lets Spark cut each task's
+    kept (ties by bus_id), or all if it is None. The row_number filter lets Spark cut each task's
     rows to ``per_route`` per route before the shuffle.
     """
-    cards = (bus_cards.dropDuplicates(["bus_id"])
-             .withColumn("route_key", _strip_or_empty("route")))
-    w = Window.partitionBy("route_key").orderBy("card_pos", "bus_id")
-    kept = cards.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= per_route)
+    kept = (bus_cards.dropDuplicates(["bus_id"])
+            .withColumn("route_key", _strip_or_empty("route")))
+    if per_route is not None:
+        w = Window.partitionBy("route_key").orderBy("card_pos", "bus_id")
+        kept = kept.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= per_route)
     categories = bus_rating_categories(bus_cards, rating_labels)
     reviews = review_cards.dropDuplicates(["bus_id", "card_pos"])
     joined = reviews.join(kept.select("bus_id", "operator", "route_key", "bus_name", "bus_type",

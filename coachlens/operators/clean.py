@@ -69,7 +69,7 @@ def clean_reviews(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     return with_contiguous_ids(stripped).select(*STORE_COLUMNS)
 
 
-def _na_sql(c: str) -> str:
+def na_sql(c: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in ["", *NA_TOKENS])
     return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
 
@@ -82,18 +82,20 @@ def _int_sql(c: str) -> str:
     return (f"CASE WHEN regexp_matches({c}, '{NUMBER}') THEN try_cast(trunc(CAST({c} AS DOUBLE)) AS INTEGER) END")
 
 
+PRICE_SQL = _int_sql(_strip_sql("replace(replace(price, '₹', ''), ',', '')"))
+DATE_SQL = "CAST(try_strptime(date_of_review, '%m-%d-%Y') AS DATE)"
+
 _RAW_17 = ["operator", "route", "bus_name", "bus_type", "price", *RAW_METRICS,
            "name_of_passenger", "date_of_review", "star_rating", "review_text"]
 
 # DuckDB text of the cleaned rows without review_id (the id order is left open).
 CLEAN_ROWS_SQL = (
-    "WITH n AS (SELECT " + ", ".join(f"{_na_sql(c)} AS {c}" for c in _RAW_17) + " FROM review_rows), "
+    "WITH n AS (SELECT " + ", ".join(f"{na_sql(c)} AS {c}" for c in _RAW_17) + " FROM review_rows), "
     "t AS (SELECT DISTINCT operator, route AS Route, bus_name AS Bus_Name, bus_type AS Bus_Type, "
-    + _int_sql(_strip_sql("replace(replace(price, '₹', ''), ',', '')")) + " AS Price, "
+    + PRICE_SQL + " AS Price, "
     + ", ".join(f"CASE WHEN {raw} IS NULL THEN 0 ELSE {_int_sql(raw)} END AS {m}" for raw, m in zip(RAW_METRICS, METRICS))
     + ", coalesce(name_of_passenger, 'Unknown Passenger') AS Name_of_passenger, "
-    "CAST(try_strptime(date_of_review, '%m-%d-%Y') AS DATE) AS Date_of_Review, "
-    + _int_sql("star_rating") + " AS Star_Rating, coalesce(review_text, 'No Review Provided') AS Review_Text FROM n), "
+    + DATE_SQL + " AS Date_of_Review, " + _int_sql("star_rating") + " AS Star_Rating, coalesce(review_text, 'No Review Provided') AS Review_Text FROM n), "
     "s AS (SELECT t.*, (SELECT coalesce(sum(l.valence), 0) FROM unnest(regexp_extract_all(lower(Review_Text), '[a-z'']+')) AS u(tok) "
     "JOIN lexicon l ON l.token = u.tok AND l.kind = 'word') AS v FROM t) "
     "SELECT operator, " + _strip_sql("Route") + " AS Route, " + _strip_sql("Bus_Name") + " AS Bus_Name, "
@@ -104,5 +106,5 @@ CLEAN_ROWS_SQL = (
     "THEN 'Negative' ELSE 'Neutral' END AS Sentiment_Label FROM s")
 
 CLEANING_FILL_REPORT_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column, count_if(({_na_sql(c)}) IS NULL) AS missing_before, CAST(0 AS BIGINT) AS missing_after "
+    f"SELECT '{c}' AS column, count_if(({na_sql(c)}) IS NULL) AS missing_before, CAST(0 AS BIGINT) AS missing_after "
     "FROM review_rows" for c in RAW_METRICS)

@@ -8,7 +8,7 @@ per run, then returns what it wrote as read back.
 from __future__ import annotations
 
 from coachlens.operators import capture
-from coachlens.operators.checkpoint import append_new_routes, read_checkpoint, resume_capture_by_route
+from coachlens.operators.checkpoint import append_new_routes, read_checkpoint, replace_table, resume_capture_by_route
 from coachlens.operators.clean import clean_reviews, cleaning_fill_report
 from coachlens.operators.store import load_review_store, upsert_review_store
 from coachlens.session import new_work_path
@@ -89,3 +89,22 @@ def run_upsert_review_store(spark, data_dir):
 
 def run_write_reviews_csv(spark, data_dir):
     return export_reviews_csv(spark, review_store(spark, data_dir), new_work_path(spark, "review_store_csv"))
+
+
+def refresh_reviews(spark, bus_cards, rating_labels, review_cards, lexicon, store, path):
+    """Bring all captured reviews into the review table at ``path``, which begins as ``store``, and return the table.
+
+    Every bus and route counts, also routes captured before. The built rows,
+    the fill report, the clean rows and the merged table are each written
+    whole before they count. A run that was stopped can be started again with
+    the same ``path``; reviews are neither lost nor doubled.
+    """
+    rows = replace_table(spark, capture.build_review_rows(bus_cards, rating_labels, review_cards, per_route=None), f"{path}/review_rows")
+    replace_table(spark, cleaning_fill_report(rows), f"{path}/fill_report")
+    clean = replace_table(spark, clean_reviews(rows, lexicon), f"{path}/clean_reviews")
+    return upsert_review_store(spark, store, clean, f"{path}/review_store")
+
+
+def run_refresh_reviews_from_captures(spark, data_dir):
+    return refresh_reviews(spark, *_captures(spark, data_dir), read_table(spark, data_dir, "lexicon"), review_store(spark, data_dir),
+                           new_work_path(spark, "refreshed_reviews"))
