@@ -2,8 +2,9 @@
 
 Any two neighbouring lines are a chunk, so a repeated block of two or more
 lines is found whole, whatever stands around it. A chunk stays at its first
-place (smallest doc_id, then earliest in the text) and goes everywhere else,
-once its bytes have been compared with those at the first place. Blank lines
+place (smallest doc_id, then earliest in the text) and goes everywhere else.
+Chunks are found by 64-bit hashes, then compared by their bytes; those that
+differ although their hashes are equal stay. Blank lines
 don't count as lines of a chunk; those between its two lines belong to it. What
 would go stays if it has fewer than ``LEAST_WORDS`` words from end to end, so
 short headings and list marks that happen to follow each other are left alone.
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import WORD, read_corpus, release_finished, written
+from coachlens.llm.texts import WORD, checkpointed, read_corpus, release_finished, written
 
 LEAST_WORDS = 8
 
@@ -61,31 +62,38 @@ def line_chunks(keyed: DataFrame) -> DataFrame:
     return keyed.mapInArrow(cut, f"doc_id {kind}, text_hash long, first_line int, last_line int, chunk_hash long")
 
 
-def chunk_bytes(found: DataFrame) -> DataFrame:
-    """The chunks at the ``places`` of each text, with their bytes."""
+def chunk_bytes(placed: DataFrame) -> DataFrame:
+    """The chunks at the ``places`` of each text: chunk_hash and bytes, equal ones once for each batch of texts."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, chunks = [], [], []
-            for i, (text, here) in enumerate(zip(batch.column(2), batch.column(3))):
+            chunks = set()
+            for text, here in zip(batch.column(0), batch.column(1)):
                 lines = text.as_py().encode().split(b"\n")
-                for place in here.as_py():
-                    rows.append(i)
-                    places.append(place)
-                    chunks.append(b"\n".join(lines[place["first_line"] : place["last_line"] + 1]))
-            at = pa.array(rows, pa.int64())
-            columns = [pa.array([p[name] for p in places], kind) for name, kind in (
-                ("first_line", pa.int32()), ("last_line", pa.int32()), ("chunk_hash", pa.int64()), ("is_first", pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *columns, pa.array(chunks, pa.binary())],
-                                             names=["doc_id", "text_hash", "first_line", "last_line", "chunk_hash", "is_first", "chunk"])
+                chunks |= {(place["chunk_hash"], b"\n".join(lines[place["first_line"] : place["last_line"] + 1])) for place in here.as_py()}
+            hashes, texts = zip(*chunks) if chunks else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(texts, pa.binary())], names=["chunk_hash", "chunk"])
+
+    return placed.where("places is not null").select("text", "places").mapInArrow(fetch, "chunk_hash long, chunk binary")
+
+
+def ambiguous_hashes(chunks: DataFrame) -> DataFrame:
+    """The hashes that stand for chunks of different bytes."""
+    return chunks.distinct().groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
+
 
-    kind = found.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(fetch, f"doc_id {kind}, text_hash long, first_line int, last_line int, chunk_hash long, is_first boolean, chunk binary")
+def without_hashes(placed: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The texts without those places whose chunk has one of the ``hashes``."""
+    places = (placed.select("doc_id", "text_hash", F.explode("places").alias("place")).where("place is not null")
+              .withColumn("chunk_hash", F.col("place.chunk_hash")).join(hashes, "chunk_hash", "left_anti")
+              .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+    return with_places(placed.drop("places"), places, "left")
 
 
-def repeated_chunks(keyed: DataFrame) -> DataFrame:
-    """The chunks to remove, one row per document: doc_id, text_hash and places, a list of (first_line, last_line).
+def texts_with_repeats(keyed: DataFrame) -> DataFrame:
+    """All texts with ``places``: their repeated chunks (first_line, last_line, chunk_hash, is_first), or null.
 
-    Places and hashes alone show which chunks repeat; only those are written with their bytes, to be compared.
+    Hashes alone show which chunks repeat; the texts are then written beside
+    their places once, for the comparison of bytes and for the removal.
     """
     chunks = line_chunks(keyed)
     place = F.struct("doc_id", "text_hash", "first_line")
@@ -93,12 +101,10 @@ def repeated_chunks(keyed: DataFrame) -> DataFrame:
               .where(F.col("first") != F.col("last")).select("chunk_hash", "first"))
     places = (chunks.join(hashes, "chunk_hash").withColumn("is_first", place.eqNullSafe(F.col("first")))
               .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_line", "last_line", "chunk_hash", "is_first")).alias("places")))
-    shared = written(chunk_bytes(with_places(keyed, places, "inner")), "repeated-chunks")
+    placed = written(with_places(keyed, places, "left"), "line-chunks")
     release_finished(keyed.sparkSession)
-    # Equal rows share one place, so a first chunk may come several times.
-    firsts = shared.where("is_first").groupBy("chunk_hash").agg(F.min("chunk").alias("first_chunk"))
-    later = shared.where("not is_first").join(firsts, "chunk_hash").where(F.col("chunk") == F.col("first_chunk"))
-    return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_line", "last_line")).alias("places"))
+    ambiguous = checkpointed(ambiguous_hashes(chunk_bytes(placed)))
+    return placed if ambiguous.isEmpty() else without_hashes(placed, ambiguous)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -110,7 +116,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                 lines = [] if text is None else text.split("\n")
                 gone = np.zeros(len(lines) + 1, bool)
                 for place in places or []:
-                    gone[place["first_line"] : place["last_line"] + 1] = True
+                    if not place["is_first"]:
+                        gone[place["first_line"] : place["last_line"] + 1] = True
                 edges = np.flatnonzero(np.diff(np.append(False, gone).astype(np.int8)))
                 for first, end in zip(edges[::2], edges[1::2]):
                     gone[first:end] = sum(len(WORD.findall(line)) for line in lines[first:end]) >= LEAST_WORDS
@@ -125,7 +132,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     keyed = keyed_texts(docs)
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    return with_places(keyed, repeated_chunks(keyed), "left").mapInArrow(
+    return texts_with_repeats(keyed).mapInArrow(
         remove, f"doc_id {kind}, n_lines long, n_removed_lines long, n_removed_bytes long, text string")
 
 

@@ -349,6 +349,38 @@ def test_short_repeated_blocks_go_whole(spark):
         assert (got[i].n_removed_lines, got[i].n_removed_bytes) == ((n, len("\n".join(blocks[n]))) if k and i < 100 else (0, 0))
 
 
+def test_line_chunks_match_every_pair_of_lines(spark):
+    rng = random.Random(7)
+    lines = ["", " ", "short", *(prose(i, rng.randint(2, 9)) for i in range(60))]
+    texts = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 30)))) for i in range(60)] + [(None, None), (60, lines[5] + "\n" + lines[9])]
+    first, gone = {}, collections.defaultdict(set)
+    for i, text in sorted(texts, key=lambda t: (t[0] is not None, t[0])):
+        here = (text or "").split("\n")
+        filled = [k for k, line in enumerate(here) if line.strip()]
+        for a, b in zip(filled, filled[1:]):
+            if first.setdefault("\n".join(here[a : b + 1]), (i, a)) != (i, a):
+                gone[i] |= set(range(a, b + 1))
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, text in texts:
+        runs = [[]]
+        for k in sorted(gone[i]):
+            runs[-1].append(k) if runs[-1] and runs[-1][-1] == k - 1 else runs.append([k])
+        here = (text or "").split("\n")
+        out = {k for run in runs for k in run if sum(len(WORD.findall(here[j])) for j in run) >= line_chunks.LEAST_WORDS}
+        assert got[i] == (text if text is None else "\n".join(line for k, line in enumerate(here) if k not in out))
+    assert sum(map(bool, gone.values())) > 10
+
+
+def test_chunks_whose_hashes_are_equal_by_chance_stay(spark):
+    place = "struct<first_line:int,last_line:int,chunk_hash:long,is_first:boolean>"
+    texts = [(1, 10, "a\nb\nc", [(0, 1, 5, True), (1, 2, 6, True)]), (2, 20, "a\nb\nd", [(0, 1, 5, False), (1, 2, 6, False)]), (3, 30, None, None)]
+    placed = spark.createDataFrame(texts, f"doc_id long, text_hash long, text string, places array<{place}>")
+    hashes = line_chunks.ambiguous_hashes(line_chunks.chunk_bytes(placed))
+    assert [tuple(r) for r in hashes.collect()] == [(6,)]
+    left = {r.doc_id: r.places and [p.chunk_hash for p in r.places] for r in line_chunks.without_hashes(placed, hashes).collect()}
+    assert left == {1: [5], 2: [5], 3: None}
+
+
 def test_empty_tables(spark, docs):
     none, benchmark = docs.limit(0), spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
