@@ -133,6 +133,51 @@ def rating_change_months(r: DataFrame, least_gain: float = LEAST_GAIN) -> DataFr
                                       "reviews_before long, avg_before double, reviews_after long, avg_after double")
 
 
+def fare_periods(r: DataFrame) -> DataFrame:
+    """From when to when each fare of a bus service held: runs of days with the same fare.
+
+    A day's fare is the lowest one among its reviews. ``next_from`` is the first
+    day known to have another fare; null for the latest period.
+    """
+    priced = r.where(F.col("Route").isNotNull() & F.col("Bus_Name").isNotNull() & F.col("Date_of_Review").isNotNull() & F.col("Price").isNotNull())
+    days = priced.groupBy(*SERVICE, "Date_of_Review").agg(F.min("Price").alias("fare"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy(*SERVICE).orderBy("Date_of_Review")
+    changed = F.coalesce(F.col("fare") != F.lag("fare").over(in_order), F.lit(False)).cast("int")
+    periods = (days.withColumn("changed", changed).withColumn("period", F.sum("changed").over(in_order)).groupBy(*SERVICE, "period")
+               .agg(F.first("fare").alias("fare"), F.min("Date_of_Review").alias("first_day"), F.max("Date_of_Review").alias("last_day"), F.sum("n").alias("reviews")))
+    return periods.withColumn("next_from", F.lead("first_day").over(Window.partitionBy(*SERVICE).orderBy("period"))).drop("period")
+
+
+FARE_PERIODS_SQL = over_repaired(
+    "SELECT operator, Route, Bus_Name, min(fare) AS fare, min(d) AS first_day, max(d) AS last_day, sum(n)::BIGINT AS reviews, "
+    "lead(min(d)) OVER (PARTITION BY operator, Route, Bus_Name ORDER BY min(d)) AS next_from FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY operator, Route, Bus_Name ORDER BY d) "
+    "- row_number() OVER (PARTITION BY operator, Route, Bus_Name, fare ORDER BY d) AS run FROM ("
+    "SELECT operator, Route, Bus_Name, Date_of_Review AS d, min(Price) AS fare, count(*) AS n FROM R WHERE Route IS NOT NULL "
+    "AND Bus_Name IS NOT NULL AND Date_of_Review IS NOT NULL AND Price IS NOT NULL GROUP BY 1, 2, 3, 4)) GROUP BY operator, Route, Bus_Name, fare, run")
+
+
+def review_bursts(r: DataFrame, least_reviews: int = 5, least_rise: float = 3.0) -> DataFrame:
+    """Unusually dense runs of reviews of one bus service, a sign of an incident or of reviews written to order.
+
+    A run has no more than one day without a review between two with some. It
+    counts if it has ``least_reviews`` and, per day, ``least_rise`` times as many
+    reviews as the service has from its first to its last day.
+    """
+    dated = r.where(F.col("Route").isNotNull() & F.col("Bus_Name").isNotNull() & F.col("Date_of_Review").isNotNull())
+    days = dated.groupBy(*SERVICE, "Date_of_Review").agg(F.count(F.lit(1)).alias("n"), F.sum("Star_Rating").alias("stars"), F.count("Star_Rating").alias("rated"))
+    length = F.datediff("last_day", "first_day") + 1
+    # 60 hours reach two days ahead, not three, also when clocks change.
+    runs = (days.groupBy(*SERVICE, F.session_window(F.col("Date_of_Review").cast("timestamp"), "60 hours"))
+            .agg(F.min("Date_of_Review").alias("first_day"), F.max("Date_of_Review").alias("last_day"), F.sum("n").alias("reviews"),
+                 F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"))
+            .select(*SERVICE, "first_day", "last_day", "reviews", "avg_rating", (F.col("reviews") / length).alias("per_day")))
+    service = Window.partitionBy(*SERVICE)
+    usual = F.sum("reviews").over(service) / (F.datediff(F.max("last_day").over(service), F.min("first_day").over(service)) + 1)
+    return (runs.withColumn("usual_per_day", usual)
+            .where((F.col("reviews") >= least_reviews) & (F.col("per_day") >= least_rise * F.col("usual_per_day"))))
+
+
 def run_route_rating_trend(spark, data_dir):
     return route_rating_trend(repaired_reviews(spark, data_dir))
 
@@ -147,3 +192,11 @@ def run_fare_at_review(spark, data_dir):
 
 def run_rating_change_months(spark, data_dir):
     return rating_change_months(repaired_reviews(spark, data_dir))
+
+
+def run_fare_periods(spark, data_dir):
+    return fare_periods(repaired_reviews(spark, data_dir))
+
+
+def run_review_bursts(spark, data_dir):
+    return review_bursts(repaired_reviews(spark, data_dir))

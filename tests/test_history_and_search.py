@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coachlens.operators.checkpoint import complete_folders, read_folders
-from coachlens.plans import history, insights, text_search, totals
+from coachlens.plans import fair_ranking, history, insights, text_search, totals
 from coachlens.plans.dashboard import repaired_reviews
 from tests.compare import assert_same_rows
 
@@ -14,6 +14,8 @@ CASES = [
     (history.run_route_rating_trend, history.ROUTE_RATING_TREND_SQL),
     (history.run_passenger_review_history, history.PASSENGER_REVIEW_HISTORY_SQL),
     (history.run_fare_at_review, history.FARE_AT_REVIEW_SQL),
+    (history.run_fare_periods, history.FARE_PERIODS_SQL),
+    (fair_ranking.run_fair_operator_ranking, fair_ranking.FAIR_OPERATOR_RANKING_SQL),
     (text_search.run_review_text_search, text_search.REVIEW_TEXT_SEARCH_SQL),
     (totals.run_dashboard_totals, totals.DASHBOARD_TOTALS_SQL),
     (insights.run_route_mean_operator_price, insights.ROUTE_MEAN_OPERATOR_PRICE_SQL),
@@ -61,6 +63,37 @@ def test_rating_changes_are_those_of_every_split_tried(spark, small_dir, least_g
     assert got == expected and any(service[2] == "turns" for service in got)
 
 
+def test_bursts_are_those_found_day_by_day(spark, small_dir):
+    # Made-up services: one with a burst after quiet months, one reviewed evenly.
+    made = [("OP", "A to B", "burst", f"2024-03-{d:02d}", 1.0) for d in (10, 10, 10, 12, 12, 13, 16)]
+    made += [("OP", "A to B", "burst", f"2024-{m:02d}-01", None) for m in (1, 2, 5, 9)] + [("OP", "A to B", "even", f"2024-01-{d:02d}", 4.0) for d in range(1, 29)]
+    columns = ["operator", "Route", "Bus_Name", "Date_of_Review", "Star_Rating"]
+    rows = repaired_reviews(spark, small_dir).select(*columns).union(
+        spark.createDataFrame(made, columns).withColumn("Date_of_Review", F.to_date("Date_of_Review")))
+    services = collections.defaultdict(list)
+    for x in rows.collect():
+        if x.Route is not None and x.Bus_Name is not None and x.Date_of_Review:
+            services[x.operator, x.Route, x.Bus_Name].append(x.Date_of_Review)
+    expected = {}
+    for service, dates in services.items():
+        dates.sort()
+        runs = [[dates[0]]]
+        for day in dates[1:]:
+            runs[-1].append(day) if (day - runs[-1][-1]).days <= 2 else runs.append([day])
+        usual = len(dates) / ((dates[-1] - dates[0]).days + 1)
+        for run in runs:
+            if len(run) >= 5 and len(run) / ((run[-1] - run[0]).days + 1) >= 3 * usual:
+                expected[(*service, run[0], run[-1])] = len(run)
+    got = {tuple(x)[:5]: x.reviews for x in history.review_bursts(rows).collect()}
+    assert got == expected and {s[2]: n for s, n in got.items() if s[1] == "A to B"} == {"burst": 6}
+
+
+@pytest.mark.parametrize("stars", [[], [5.0], [5.0, 1.0]])
+def test_fair_stars_of_too_few_reviews_are_the_overall_mean(spark, stars):
+    r = spark.createDataFrame([("OP", "A to B", f"bus {i}", s) for i, s in enumerate(stars)], "operator string, Route string, Bus_Name string, Star_Rating double")
+    assert [x.fair_rating for x in fair_ranking.fair_operator_ranking(r).collect()] == [sum(stars) / len(stars) for _ in stars]
+
+
 def test_search_in_other_scripts_and_without_words(spark):
     # Made-up reviews.
     rows = [(1, "बस समय पर नहीं आई"), (2, "Bus was late, LATE again"), (3, "late"), (4, None), (5, "No Review Provided"), (6, "on time")]
