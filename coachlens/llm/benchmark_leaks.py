@@ -1,15 +1,14 @@
 """Documents that hold benchmark items, verbatim or reworded, by latent semantic retrieval.
 
 Words are weighted by how rare they are in the whole corpus. A randomised
-singular value decomposition of weighted passages, computed in Spark tasks,
-gives each word a place in a small latent space. Every stretch of every text is
+singular value decomposition of all weighted passages gives each word a place
+in a small latent space. Spark tasks add the passages up, with random signs, to
+a matrix of few rows that has about the same leading singular vectors. Every stretch of every text is
 then compared with all items there by cosine. Stretches that come near an item
 are checked on the words themselves: the longest common subsequence with the
 item, and with the item's answer, must be long enough.
 
-The latent space is fitted on the items and on about ``SAMPLE_DOCUMENTS``
-documents at most. The word weights, the search and the checks
-cover all texts.
+The word weights, the latent space, the search and the checks cover all texts.
 
 Defined cases: a null or empty text and an item without words match nothing; a
 document that holds several items gives one row for each; equal rows give equal
@@ -28,13 +27,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm.texts import read_corpus, written
+from coachlens.llm.texts import mix64, read_corpus
 
 TERMS = 2**15
 RANK, OVERSAMPLING = 64, 8
-SAMPLE_DOCUMENTS = 10_000
-#: Items count this much in the decomposition, so that the space tells them apart.
-ITEM_WEIGHT = 30.0
+#: Rows to which the passages of the corpus are added up before the decomposition.
+SKETCH_ROWS = 2 * RANK
+#: The length of each item's vector in the decomposition if that of the whole corpus is 1, so that the space tells items apart.
+ITEM_WEIGHT = 0.13
 PASSAGE_WORDS = 64
 STRIDE = 8
 #: Shares of the item's and of its answer's words that must stand in the text in the same order.
@@ -43,8 +43,8 @@ LEAST_COMMON, LEAST_ANSWER = 0.6, 0.5
 ITEM_BLOCK, SCAN_BLOCKS = 2_000, 4
 #: Words embedded at a time. Longer texts are searched in parts that overlap by the longest item.
 WORD_BLOCK = 100_000
-#: Rows of a matrix that are added up together when tasks' parts of it are summed.
-MATRIX_ROWS = 2_048
+#: Words counted at a time.
+COUNT_BLOCK = 1_000_000
 
 
 def terms_of(text: str) -> np.ndarray:
@@ -98,25 +98,59 @@ class Item:
         return LEAST_COMMON * (len(self.terms) / (self.window() * STRIDE)) ** 0.5
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse passage frequency of each term column, from the words of all documents.
+def passage_sums(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each term column occurs in all documents, and the passages' counts added up to ``SKETCH_ROWS`` rows.
 
-    It is the log odds that a passage lacks the term, and 0 for terms that most passages have.
+    A hash of the document's id and the passage's number picks the passage's row and sign.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, words = np.zeros(TERMS, np.int64), []
+        sums = np.zeros((SKETCH_ROWS + 1, TERMS), np.int64)
+        columns, picks, held = [], [], 0
+
+        def add() -> None:
+            column, pick = np.concatenate([*columns, np.empty(0, np.int64)]), np.concatenate([*picks, np.empty(0, np.uint64)])
+            cells = (pick >> np.uint64(1)).astype(np.int64) % SKETCH_ROWS * TERMS + column
+            signs = 1.0 - 2.0 * (pick & np.uint64(1))
+            sums[:-1] += np.bincount(cells, signs, SKETCH_ROWS * TERMS).astype(np.int64).reshape(SKETCH_ROWS, TERMS)
+            sums[-1] += np.bincount(column, minlength=TERMS)
+
+        for batch in batches:
+            for seed, text in zip(batch.column(0).to_numpy(), batch.column(1)):
+                words = columns_of(terms_of(text.as_py() or ""))
+                passages = mix64(np.arange(-(-len(words) // PASSAGE_WORDS), dtype=np.uint64) + seed.astype(np.uint64))
+                columns.append(words)
+                picks.append(np.repeat(passages, PASSAGE_WORDS)[: len(words)])
+                held += len(words)
+                if held > COUNT_BLOCK:
+                    add()
+                    columns, picks, held = [], [], 0
+        add()
+        yield from packed(dict(enumerate(sums)))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for text in batch.column(0):
-                words.append(columns_of(terms_of(text.as_py() or "")))
-                if len(words) == 500:
-                    total += np.bincount(np.concatenate(words), minlength=TERMS)
-                    words = []
-        total += np.bincount(np.concatenate([*words, np.empty(0, np.int64)]), minlength=TERMS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS)), pa.array(total)], names=["term", "n"])
-
-    table = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(TERMS)
-    counts[table.column("term").to_numpy()] = table.column("n").to_numpy()
+            for row, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[row] = sums.get(row, 0) + np.frombuffer(part.as_py(), np.int64)
+        yield from packed({row: values.astype(np.float32) for row, values in sums.items()})
+
+    def packed(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for row, values in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.int32()), pa.array([values.tobytes()], pa.binary())], names=["row", "part"])
+
+    fields = "row int, part binary"
+    parts = docs.select(F.xxhash64("doc_id"), "text").mapInArrow(count, fields)
+    sums = np.zeros((SKETCH_ROWS + 1, TERMS), np.float32)
+    for row, part in parts.repartition("row").mapInArrow(total, fields).collect():
+        sums[row] = np.frombuffer(part, np.float32)
+    return sums[-1], sums[:-1]
+
+
+def word_weights(counts: np.ndarray) -> np.ndarray:
+    """The inverse passage frequency of each term column.
+
+    It is the log odds that a passage lacks the term, and 0 for terms that most passages have.
+    """
     present = 1 - np.exp(-PASSAGE_WORDS * (counts + 1) / (counts.sum() + TERMS))
     return np.log(np.maximum(1 / present - 1, 1)).astype(np.float32)
 
@@ -139,40 +173,16 @@ def gathered(passages: list[np.ndarray], scale: np.ndarray, weights: np.ndarray,
     return result
 
 
-def fitting_sample(docs: DataFrame) -> DataFrame:
-    """The texts of about ``SAMPLE_DOCUMENTS`` documents, picked by a hash of the text in one scan and kept in few partitions."""
-    parts = max(1, docs.count() // SAMPLE_DOCUMENTS)
-    return written(docs.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).select("text"), "leak-sample").coalesce(8)
-
-
-def latent_space(sample: DataFrame, items: list[Item], weights: np.ndarray) -> np.ndarray:
+def latent_space(sketch: np.ndarray, items: list[Item], weights: np.ndarray) -> np.ndarray:
     """The place of each term: its weight times its row of the leading right singular vectors."""
     queries = [columns_of(i.terms) for i in items]
+    corpus = sketch * weights
+    corpus /= np.linalg.norm(corpus) + 1e-9
 
     def spread(basis: np.ndarray, back: bool) -> np.ndarray:
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                for start in range(0, batch.num_rows, 200):
-                    texts = [columns_of(terms_of(t.as_py() or "")) for t in batch.column(0).slice(start, 200)]
-                    passages = [t[i : i + PASSAGE_WORDS] for t in texts for i in range(0, len(t), PASSAGE_WORDS)]
-                    found = gathered(passages, np.ones(len(passages)), weights, basis, back)
-                    total = found if total is None else total + found
-            if total is not None:
-                first = range(0, len(total), MATRIX_ROWS)
-                yield pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), pa.array(
-                    [total[i : i + MATRIX_ROWS].astype(np.float32).tobytes() for i in first], pa.binary())], names=["first", "part"])
-
-        def add(table: pa.Table) -> pa.Table:
-            # Sorted values give the same sum in whatever order the parts arrive.
-            parts = np.sort([np.frombuffer(x, np.float32) for x in table.column("part").to_pylist()], axis=0)
-            return pa.table({"first": table.column("first")[:1], "part": pa.array([parts.sum(axis=0).tobytes()], pa.binary())})
-
+        projected = corpus @ basis
         own = gathered(queries, np.full(len(queries), ITEM_WEIGHT), weights, basis, back)
-        fields = "first int, part binary"
-        for row in sample.mapInArrow(part, fields).groupBy("first").applyInArrow(add, fields).collect():
-            own[row.first : row.first + MATRIX_ROWS] += np.frombuffer(row.part, np.float32).reshape(-1, own.shape[1])
-        return own
+        return own + (corpus if back else projected).T @ projected
 
     basis = np.random.default_rng(5).standard_normal((TERMS, RANK + OVERSAMPLING)).astype(np.float32)
     basis = np.linalg.qr(spread(basis, back=True))[0].astype(np.float32)
@@ -265,14 +275,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = [f"{c} {table.schema[c].dataType.simpleString()}" for table, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     if not items:
         return docs.sparkSession.createDataFrame([], f"{kinds[0]}, text_hash binary, {kinds[1]}, first_word long, cosine double, common double, answer double")
-    weights, sample = word_weights(docs), fitting_sample(docs)
+    counts, sketch = passage_sums(docs)
+    weights = word_weights(counts)
     blocks = [items[start : start + ITEM_BLOCK] for start in range(0, len(items), ITEM_BLOCK)]
     result = None
     for start in range(0, len(blocks), SCAN_BLOCKS):
         together = blocks[start : start + SCAN_BLOCKS]
         ids = docs.sparkSession.createDataFrame([(b, k, i.item_id) for b, block in enumerate(together) for k, i in enumerate(block)],
                                                 f"block int, item int, {kinds[1]}")
-        found = search(docs, [(block, latent_space(sample, block, weights)) for block in together]).join(F.broadcast(ids), ["block", "item"])
+        found = search(docs, [(block, latent_space(sketch, block, weights)) for block in together]).join(F.broadcast(ids), ["block", "item"])
         result = found if result is None else result.unionByName(found)
     return result.select("doc_id", "text_hash", "item_id", "first_word", "cosine", "common", "answer")
 

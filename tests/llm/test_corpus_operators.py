@@ -151,6 +151,16 @@ def test_leaks_verbatim_and_reworded(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (4, 1), (100, 1)}
 
 
+def test_latent_space_is_learned_from_every_document(spark):
+    # Made-up texts of one word each, more than any one task holds.
+    docs = spark.range(25_000).selectExpr("id as doc_id", "concat('word', id) as text")
+    counts, sums = benchmark_leaks.passage_sums(docs)
+    assert counts.sum() == 25_000
+    once = counts == 1
+    assert once.sum() > 5_000 and (abs(sums[:, once]).sum(axis=0) == 1).all()
+    assert ((abs(sums).sum(axis=0) - counts) % 2 == 0).all()
+
+
 def test_short_items_listed_side_by_side_are_leaks(spark):
     rng = random.Random(21)
     items = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(18)) for _ in range(60)]
