@@ -82,3 +82,27 @@ def test_near_duplicates_odd_rows(spark):
     got = {(x.review_id_a, x.review_id_b) for x in near_duplicate_reviews(r).collect()}
     assert got == set(_brute_pairs(rows))
     assert (1, 4) not in got and (1, 2) in got and (1, 3) in got
+
+
+def test_near_duplicates_of_long_texts_and_many_copies(spark):
+    # Made-up words: texts around the length from which single tokens are used, light edits of each, and 600 copies.
+    letters = "abcdefghijklmnop"
+    words = [a + b + c for a in letters for b in letters for c in "xyz"]
+    rows = []
+    for n in (14, 100, 119, 120, 121, 140):
+        start = n * 3 % 200
+        for cut, more in ((0, 0), (1, 0), (0, n // 5), (n // 10, n // 10), (n // 8, n // 8), (0, n // 4), (0, n // 4 + 1)):
+            rows.append((len(rows), " ".join(words[start + cut : start + n + more])))
+    near = spark.createDataFrame(rows, "review_id long, Review_Text string")
+    got = {(x.review_id_a, x.review_id_b): x.jaccard for x in near_duplicate_reviews(near).collect()}
+    assert got == _brute_pairs(rows)
+    copied = [(i, " ".join(words[:20])) for i in range(600)] + [(600, " ".join(words[:21])), (601, " ".join(words[1:21]))]
+    pairs = near_duplicate_reviews(spark.createDataFrame(copied, near.schema)).select("review_id_a", "review_id_b").collect()
+    assert sorted(map(tuple, pairs)) == sorted([(i, j) for i in range(600) for j in (600, 601)] + [(600, 601)])
+
+
+def test_near_duplicate_pairs_are_final_where_texts_are_compared(spark, small_dir):
+    r = read_side_repair(review_store(spark, small_dir))
+    plan = near_duplicate_reviews(r)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    compared = next(i for i, line in enumerate(plan) if "Join" in line and "bit_count" in line)
+    assert not [line for line in plan[:compared] if "Join" in line or "Aggregate" in line or "Repartition" in line]
