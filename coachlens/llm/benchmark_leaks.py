@@ -78,6 +78,11 @@ class Item:
                 masks[term] = masks.get(term, 0) | 1 << i
             self.places.append((masks, len(terms)))
 
+    def may_match(self, terms: list[int]) -> bool:
+        """Whether the terms, in any order, hold enough words of the item and of its answer."""
+        return all(sum(masks[term].bit_count() for term in masks.keys() & terms) / size >= least
+                   for (masks, size), least in zip(self.places, (LEAST_COMMON, LEAST_ANSWER)))
+
     def common_shares(self, terms: list[int]) -> list[float]:
         """The longest common subsequence with the item and with its answer, as shares of their words."""
         shares = []
@@ -208,15 +213,19 @@ def search(docs: DataFrame, blocks: list[tuple[list[Item], np.ndarray]]) -> Data
         """Stretches near an item: first word, item and cosine. Texts in ``terms`` are parted by zeros to whole strides."""
         strides = np.vstack([np.zeros((1, RANK), np.float32), places[terms].reshape(-1, STRIDE, RANK).sum(axis=1)])
         sums = np.cumsum(strides, axis=0, dtype=np.float64).astype(np.float32)
-        for window in sorted({i.window() for i in items}):
+        windows = sorted({i.window() for i in items})
+        ends = np.pad(sums[1:], ((0, windows[-1]), (0, 0)), "edge")
+        for window in windows:
             own = [k for k, i in enumerate(items) if i.window() == window]
             targets = np.stack([places[columns_of(items[k].terms)].sum(axis=0) for k in own])
             targets /= np.linalg.norm(targets, axis=1, keepdims=True) + 1e-9
-            last = np.minimum(np.arange(len(sums) - 1) + window, len(sums) - 1)
-            stretches = sums[last] - sums[:-1]
-            cosines = stretches @ targets.T / (np.linalg.norm(stretches, axis=1, keepdims=True) + 1e-6)
+            stretches = ends[window - 1 : window - 2 + len(sums)] - sums[:-1]
+            cosines = stretches @ targets.T
+            cosines /= np.linalg.norm(stretches, axis=1, keepdims=True) + 1e-6
             least = np.array([items[k].least_cosine() for k in own])
-            for at, k in np.argwhere(cosines >= least).tolist():
+            # Searching the flat array is many times faster than np.argwhere on two dimensions.
+            for cell in np.flatnonzero(cosines >= least).tolist():
+                at, k = divmod(cell, len(own))
                 yield at * STRIDE, own[k], float(cosines[at, k])
 
     def matches(parts: list[tuple[int, int, np.ndarray]], best: dict[tuple[int, int, int], tuple]) -> None:
@@ -229,7 +238,10 @@ def search(docs: DataFrame, blocks: list[tuple[list[Item], np.ndarray]]) -> Data
             for at, k, cosine in near(terms, items, places):
                 p = int(np.searchsorted(starts, at, side="right")) - 1
                 first, (text, offset, words) = at - int(starts[p]), parts[p]
-                common, answer = items[k].common_shares(words[first : first + items[k].window() * STRIDE].tolist())
+                stretch = words[first : first + items[k].window() * STRIDE].tolist()
+                if not items[k].may_match(stretch):
+                    continue
+                common, answer = items[k].common_shares(stretch)
                 if common >= LEAST_COMMON and answer >= LEAST_ANSWER:
                     best[text, b, k] = max(best.get((text, b, k), (0.0,)), (common, answer, cosine, -first - offset))
 

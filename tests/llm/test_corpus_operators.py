@@ -161,6 +161,14 @@ def test_latent_space_is_learned_from_every_document(spark):
     assert ((abs(sums).sum(axis=0) - counts) % 2 == 0).all()
 
 
+def test_stretches_without_enough_words_of_an_item_are_told_from_their_words_alone():
+    item = benchmark_leaks.Item(1, "which river runs through the old town and the new harbour", "the river runs north")
+    terms = benchmark_leaks.terms_of
+    assert item.may_match(terms("they say the river runs through the old harbour and the new town north").tolist())
+    assert not item.may_match(terms("the old man and the sea, the new edition").tolist())
+    assert not item.may_match(terms("which town and new harbour through an old gate").tolist())
+
+
 def test_short_items_listed_side_by_side_are_leaks(spark):
     rng = random.Random(21)
     items = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(18)) for _ in range(60)]
