@@ -18,6 +18,7 @@ than doc_id and text are not read.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -80,8 +81,10 @@ class Item:
 
     def may_match(self, terms: list[int]) -> bool:
         """Whether the terms, in any order, hold enough words of the item and of its answer."""
-        return all(sum(masks[term].bit_count() for term in masks.keys() & terms) / size >= least
-                   for (masks, size), least in zip(self.places, (LEAST_COMMON, LEAST_ANSWER)))
+        for (masks, size), least in zip(self.places, (LEAST_COMMON, LEAST_ANSWER)):
+            if sum([masks[term].bit_count() for term in masks.keys() & terms]) / size < least:
+                return False
+        return True
 
     def common_shares(self, terms: list[int]) -> list[float]:
         """The longest common subsequence with the item and with its answer, as shares of their words."""
@@ -234,10 +237,11 @@ def search(docs: DataFrame, blocks: list[tuple[list[Item], np.ndarray]]) -> Data
         terms = np.full(starts[-1], TERMS)
         for (_, _, words), start in zip(parts, starts):
             terms[start : start + len(words)] = columns_of(words)
+        firsts = starts.tolist()
         for b, (items, places) in enumerate(shared.value if len(terms) else ()):
             for at, k, cosine in near(terms, items, places):
-                p = int(np.searchsorted(starts, at, side="right")) - 1
-                first, (text, offset, words) = at - int(starts[p]), parts[p]
+                p = bisect_right(firsts, at) - 1
+                first, (text, offset, words) = at - firsts[p], parts[p]
                 stretch = words[first : first + items[k].window() * STRIDE].tolist()
                 if not items[k].may_match(stretch):
                     continue
