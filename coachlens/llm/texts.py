@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import re
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ def release_finished(spark: SparkSession) -> None:
     made them as garbage, which may otherwise come late in a long job.
     """
     gc.collect()
+    # Python's released references reach Java within a second.
+    time.sleep(1.2)
     spark.sparkContext._jvm.System.gc()
 
 

@@ -324,6 +324,18 @@ def test_repeated_doc_ids_train_once(spark, monkeypatch):
     assert sizes == [20]
 
 
+def test_classifier_learns_from_every_reviewed_document(spark):
+    # A made-up word marks the bad documents, which come last in the order of their ids' hashes.
+    order = spark.range(13_000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    rows = [(i, f"this is a text of {'krumbat' if at >= 12_500 else 'river'} {i % 50}.", int(at < 12_500), int(at >= 12_500)) for at, i in enumerate(order)]
+    table = spark.createDataFrame(rows + [(i + 13_000, "a toxic text about lakes.", 1, 1) for i in order[:10_000]],
+                                  "doc_id long, text string, quality int, toxic int").cache()
+    assert "krumbat" in weak_labels.abusive_words(table, table)
+    reviewed = table.where("doc_id < 13000")
+    _, weights = weak_labels.fit(reviewed, reviewed, frozenset())
+    assert weights[weak_labels.features([], {"krumbat"})].min() > 0.5
+
+
 def test_license_places(docs, rows):
     phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 
