@@ -28,10 +28,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, ByteType, DoubleType, StructType
 
 from coachlens.llm.quality_rules import repeats
-from coachlens.llm.texts import WORD, RollingHash, checkpointed, covered, map_texts, read_corpus, release_finished, word_codes, written
+from coachlens.llm.texts import WORD, RollingHash, checkpointed, covered, read_corpus, release_finished, word_codes, written
 
 #: Abusive words stand in this share of the toxic documents at least, so many times more often than in others,
 #: and beyond chance. The most telling ones are kept.
@@ -167,7 +168,8 @@ def train_scorer(rows: DataFrame, rounds: int = 30, shrink: float = 1e-4) -> np.
                                                  names=["label", "weight", "features"])
 
     schema = StructType().add("label", DoubleType()).add("weight", DoubleType()).add("features", VectorUDT())
-    scorer = LogisticRegression(weightCol="weight", maxIter=rounds, regParam=shrink, standardization=False)
+    # Training keeps the examples in executor memory. Arrays of blocks of the default size, 1 MB, would each take a whole region of a small heap.
+    scorer = LogisticRegression(weightCol="weight", maxIter=rounds, regParam=shrink, standardization=False, maxBlockSizeInMB=0.25)
     model = scorer.fit(rows.select("features", "bad", "weight").mapInArrow(examples, schema))
     full[names], full[-1] = model.coefficients.toArray(), model.intercept
     return full
@@ -226,11 +228,18 @@ def fit(docs: DataFrame, labels: DataFrame, abusive: frozenset[str], keep: list[
 
     The driver sees vote patterns (at most 3 ** 9 of them) and the weights.
     """
-    def judged_by(text: str) -> tuple:
-        votes, seen = look(text, abusive)
-        return votes, packed(features(votes, seen))
-    looked = written(map_texts(docs, ["doc_id", *(c for c in keep or [] if c != "doc_id")],
-                               StructType().add("votes", ArrayType(ByteType())).add("features", "binary"), judged_by), "judged-documents")
+    # Only texts go to Python, and only what is judged of them comes back; the other columns stay where they are.
+    @F.arrow_udf(StructType().add("votes", ArrayType(ByteType())).add("features", "binary"))
+    def judged_by(texts: pa.Array) -> pa.Array:
+        every, found = [], []
+        for text in texts:
+            votes, seen = look(text.as_py() or "", abusive)
+            every.append(votes)
+            found.append(packed(features(votes, seen)))
+        return pa.StructArray.from_arrays([pa.array(every, pa.list_(pa.int8())), pa.array(found, pa.binary())], names=["votes", "features"])
+
+    columns = ["doc_id", *(c for c in keep or [] if c != "doc_id")]
+    looked = written(docs.select(*columns, judged_by("text").alias("judged")).select(*columns, "judged.*"), "judged-documents")
     cast = checkpointed(with_labels(looked, labels))
     patterns = cast.groupBy("votes", "junk_label", "abuse_label").count().collect()
     if not patterns:
@@ -240,9 +249,11 @@ def fit(docs: DataFrame, labels: DataFrame, abusive: frozenset[str], keep: list[
     last = JUNK_VOTES + ABUSE_VOTES
     junk = bad_posterior(seen[:, [*range(JUNK_VOTES), last]], counts)
     abuse = bad_posterior(seen[:, [*range(JUNK_VOTES, last), last + 1]], counts)
-    posterior = docs.sparkSession.createDataFrame(
-        [(r.votes, r.junk_label, r.abuse_label, float(1 - (1 - j) * (1 - a))) for r, j, a in zip(patterns, junk, abuse)],
-        StructType([cast.schema[c] for c in ("votes", "junk_label", "abuse_label")]).add("bad", DoubleType()))
+    # From an Arrow table, which takes no Python workers on the executors.
+    schema = StructType([cast.schema[c] for c in ("votes", "junk_label", "abuse_label")]).add("bad", DoubleType())
+    posterior = docs.sparkSession.createDataFrame(pa.Table.from_arrays(
+        [*(pa.array([r[c] for r in patterns], kind) for c, kind in zip(schema.names, to_arrow_schema(schema).types[:-1])), pa.array(1 - (1 - junk) * (1 - abuse), pa.float64())],
+        names=schema.names), schema)
 
     known = (F.col("junk_label") != 0) | (F.col("abuse_label") != 0)
     told = lambda first, count, label: (label != 0) | F.exists(F.slice("votes", first, count), lambda vote: vote != 0)
@@ -261,15 +272,13 @@ def classify(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None)
     release_finished(docs.sparkSession)
     looked, trained = fit(docs, labels, abusive, keep)
     weights = docs.sparkSession.sparkContext.broadcast(trained.astype(np.float32))
-    schema = StructType([looked.schema[c] for c in [*keep, "votes"]]).add("bad_score", DoubleType()).add("kept", "boolean")
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = np.array([weights.value[unpacked(data)].sum() + weights.value[-1] for data in batch.column(len(keep) + 1).to_pylist()], float)
-            made = [pa.array(1 / (1 + np.exp(-np.clip(score, -30, 30)))), pa.array(score < 0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=schema.names)
+    @F.arrow_udf(StructType().add("bad_score", DoubleType()).add("kept", "boolean"))
+    def judge(packs: pa.Array) -> pa.Array:
+        score = np.array([weights.value[unpacked(data.as_py())].sum() + weights.value[-1] for data in packs], float)
+        return pa.StructArray.from_arrays([pa.array(1 / (1 + np.exp(-np.clip(score, -30, 30)))), pa.array(score < 0)], names=["bad_score", "kept"])
 
-    return looked.select(*keep, "votes", "features").mapInArrow(judge, schema)
+    return looked.select(*keep, "votes", judge("features").alias("judged")).select(*keep, "votes", "judged.*")
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -324,6 +324,27 @@ def test_repeated_doc_ids_train_once(spark, monkeypatch):
     assert sizes == [20]
 
 
+def test_classifier_sends_python_no_more_than_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"A plain text about lake {i}.", "x" * 50_000) for i in range(40)], "doc_id long, text string, page string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+
+    def sent(plan) -> int:
+        """The bytes that a finished plan has sent to Python workers."""
+        own = plan.metrics().get("pythonDataSent")
+        return (own.get().value() if own.isDefined() else 0) + sum(sent(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    sizes, written = [], weak_labels.written
+
+    def watched(table, *name):
+        rows = table.collect()
+        sizes.append(sent(table._jdf.queryExecution().executedPlan()))
+        return written(table, *name) if name else rows
+    monkeypatch.setattr(weak_labels, "written", watched)
+    rows = watched(weak_labels.accepted(docs, labels))
+    assert sorted(rows) == sorted(docs.collect())
+    assert len(sizes) == 2 and all(0 < size < 50_000 for size in sizes)
+
+
 def test_classifier_learns_from_every_reviewed_document(spark):
     # A made-up word marks the bad documents, which come last in the order of their ids' hashes.
     order = spark.range(13_000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
